@@ -173,11 +173,12 @@ def load_release(
     try:
         if release.isEmpty():
             raise EmptyRelease(f"release {year} has no lines")
+        before = {t: store.count(t) for t in ("claims", "providers", "procedures")}
         store.create()
         return [
-            store.replace_year("claims", raw_claims(release, run_date), year),
-            store.replace_year("providers", raw_providers(release, run_date), year),
-            store.replace_year("procedures", raw_procedures(release, run_date), year),
+            store.replace_year("claims", raw_claims(release, run_date), year, before["claims"]),
+            store.replace_year("providers", raw_providers(release, run_date), year, before["providers"]),
+            store.replace_year("procedures", raw_procedures(release, run_date), year, before["procedures"]),
         ]
     finally:
         release.unpersist()

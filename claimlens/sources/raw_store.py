@@ -79,9 +79,13 @@ class RawStore:
             df = df.where(F.col("data_year") == year)
         return df.count()
 
-    def replace_year(self, table: str, rows: DataFrame, year: int) -> LoadAudit:
-        """Write ``rows`` (all of ``year``) into ``table``, replacing only that year's partition."""
-        before = self.count(table)
+    def replace_year(self, table: str, rows: DataFrame, year: int, before: int | None = None) -> LoadAudit:
+        """Write ``rows`` (all of ``year``) into ``table``, replacing only that year's partition.
+
+        ``before`` is the table's row count before the load (-1 when it did not exist);
+        it is counted here when not given.
+        """
+        before = self.count(table) if before is None else before
         observed = Observation(f"load_{table}_{year}")
         rows = rows.observe(observed, F.count(F.lit(1)).alias("rows"))
         (
