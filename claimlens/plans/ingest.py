@@ -50,15 +50,23 @@ def raw_claims(lines: DataFrame, run_date: dt.date = RUN_DATE, keep_order: bool
     )
 
 
-def raw_providers(lines: DataFrame, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """One row per (release, NPI as exact text) from the NPI's first line in file order."""
+def raw_providers(lines: DataFrame, run_date: dt.date = RUN_DATE, only: list[str] | None = None) -> DataFrame:
+    """One row per (release, NPI as exact text) from the NPI's first line in file order.
+
+    With ``only``, just those provider columns are carried through the per-key pick (the
+    others are typed NULLs): a consumer needing the state alone does not shuffle names and
+    addresses.
+    """
+    carried = [c for c in PROVIDER_TEXT_COLUMNS if only is None or c == "rndrng_npi" or c in only]
     picked = first_per_key(
-        lines.select("release_year", *PROVIDER_TEXT_COLUMNS, *FILE_ORDER),
+        lines.select("release_year", *carried, *FILE_ORDER),
         ["release_year", "rndrng_npi"],
         FILE_ORDER,
     )
     cols = [
-        parse_decimal(F.col(c), 4, 1).alias(c) if c == "rndrng_prvdr_ruca" else F.col(c)
+        (parse_decimal(F.col(c), 4, 1) if c == "rndrng_prvdr_ruca" else F.col(c)).alias(c)
+        if c in carried
+        else F.lit(None).cast("decimal(4,1)" if c == "rndrng_prvdr_ruca" else "string").alias(c)
         for c in PROVIDER_TEXT_COLUMNS
     ]
     return _stamp(picked, run_date).select(*cols, "load_date", "data_year")
@@ -140,9 +148,11 @@ def all_raw_claims(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_D
     return raw_claims(release_lines(spark, data_dir), run_date)
 
 
-def all_raw_providers(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Raw providers of every release."""
-    return raw_providers(release_lines(spark, data_dir), run_date)
+def all_raw_providers(
+    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE, only: list[str] | None = None
+) -> DataFrame:
+    """Raw providers of every release (optionally only some provider columns)."""
+    return raw_providers(release_lines(spark, data_dir), run_date, only)
 
 
 def all_raw_procedures(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:

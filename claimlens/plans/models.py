@@ -201,43 +201,56 @@ _EXTENDED = {
 }
 
 
-def fct_claims(stg_claims_df: DataFrame, providers: DataFrame) -> DataFrame:
-    """One row per (NPI, code, year): places of service and repeated lines combined.
+def claim_measures(stg_claims_df: DataFrame) -> DataFrame:
+    """Fact measures per (NPI, code, year) before the provider's state is attached.
 
     Service totals are summed, beneficiaries take the maximum (F and O rows would double
     count), averages are service-weighted and rounded exactly, and extended totals are
-    exact sums of amount x services. The claims are aggregated before the provider's latest
-    state is attached, so the join sees one row per fact row rather than per line.
+    exact sums of amount x services rounded to cents.
     """
     amounts = sorted(set(_EXTENDED.values()))
     agg = stg_claims_df.groupBy("provider_npi", "hcpcs_code", "data_year").agg(
-        F.sum("total_services").alias("total_services"),
-        F.max("beneficiary_count").alias("beneficiary_count"),
-        F.sum("beneficiary_day_services").alias("total_beneficiary_day_services"),
+        F.sum("total_services").alias("_services"),
+        F.max("beneficiary_count").alias("_benes"),
+        F.sum("beneficiary_day_services").alias("_bene_days"),
         *[F.sum(F.col(a) * F.col("total_services")).alias(f"_x_{a}") for a in amounts],
     )
-    weighted = {
-        out: round_half_away_ratio(F.col(f"_x_{src}"), 4, F.col("total_services"), 2).cast("decimal(22,2)")
-        for out, src in (("avg_submitted_charge", "avg_submitted_charge"), ("avg_medicare_payment", "avg_medicare_payment"))
-    }
-    totals = {out: F.round(F.col(f"_x_{src}"), 2).cast("decimal(22,2)") for out, src in _EXTENDED.items()}
-    states = providers.select("provider_npi", "state_abbr")
-    fact = agg.join(states, "provider_npi", "left")
-    return fact.select(
+
+    def weighted(src: str):
+        return round_half_away_ratio(F.col(f"_x_{src}"), 4, F.col("_services"), 2).cast("decimal(22,2)")
+
+    return agg.select(
         surrogate_key(F.col("provider_npi"), F.col("hcpcs_code"), F.col("data_year")).alias("claim_key"),
         "provider_npi",
         "hcpcs_code",
-        "state_abbr",
         "data_year",
-        F.col("total_services").cast("decimal(22,2)").alias("total_services"),
-        F.col("beneficiary_count").cast("bigint").alias("beneficiary_count"),
-        F.col("total_beneficiary_day_services").cast("decimal(22,2)").alias("total_beneficiary_day_services"),
-        weighted["avg_submitted_charge"].alias("avg_submitted_charge"),
-        weighted["avg_medicare_payment"].alias("avg_medicare_payment"),
-        *[c.alias(name) for name, c in totals.items()],
+        F.col("_services").cast("decimal(22,2)").alias("total_services"),
+        F.col("_benes").cast("bigint").alias("beneficiary_count"),
+        F.col("_bene_days").cast("decimal(22,2)").alias("total_beneficiary_day_services"),
+        weighted("avg_submitted_charge").alias("avg_submitted_charge"),
+        weighted("avg_medicare_payment").alias("avg_medicare_payment"),
+        *[F.round(F.col(f"_x_{src}"), 2).cast("decimal(22,2)").alias(out) for out, src in _EXTENDED.items()],
     )
 
 
+FACT_COLUMNS = [
+    "claim_key", "provider_npi", "hcpcs_code", "state_abbr", "data_year", "total_services", "beneficiary_count",
+    "total_beneficiary_day_services", "avg_submitted_charge", "avg_medicare_payment", "total_submitted_charges",
+    "total_medicare_allowed", "total_medicare_payment", "total_medicare_standardized",
+]
+
+
+def fct_claims(stg_claims_df: DataFrame, providers: DataFrame) -> DataFrame:
+    """One row per (NPI, code, year) with the provider's latest state (NULL without a provider).
+
+    The claims are aggregated before the state is attached, so the join sees one row per
+    fact row rather than one per release line.
+    """
+    measures = claim_measures(stg_claims_df)
+    states = providers.select("provider_npi", "state_abbr")
+    return measures.join(states, "provider_npi", "left").select(*FACT_COLUMNS)
+
+
 # Star ---------------------------------------------------------------------------------
 
 def claims_star(
@@ -277,6 +290,34 @@ def claims_star(
                        "census_division", "date_key", "fiscal_year")
 
 
+def star_from_measures(
+    measures: DataFrame,
+    providers: DataFrame,
+    procedures: DataFrame,
+    geography: DataFrame,
+    dates: DataFrame,
+) -> DataFrame:
+    """The star built from unjoined fact measures: one provider join gives both the fact's
+    state and the provider attributes (same rows as :func:`claims_star` over the fact)."""
+    p = providers.select(
+        "provider_npi", "state_abbr", "provider_name", "specialty", "entity_type", "city", "zip5",
+        F.col("urban_rural_classification").alias("provider_class"),
+    )
+    fact = measures.join(p, "provider_npi", "left")
+    c = procedures.select("hcpcs_code", "hcpcs_description", "hcpcs_category")
+    g = geography.select("state_abbr", "state_name", "census_region", "census_division")
+    d = F.broadcast(dates.select(F.col("date_day").alias("date_key"), "fiscal_year"))
+    star = (
+        fact.withColumn("date_key", year_start(F.col("data_year")))
+        .join(c, "hcpcs_code", "left")
+        .join(g, "state_abbr", "left")
+        .join(d, "date_key", "left")
+    )
+    return star.select(*FACT_COLUMNS, "provider_name", "specialty", "entity_type", "city", "zip5", "provider_class",
+                       "hcpcs_description", "hcpcs_category", "state_name", "census_region", "census_division",
+                       "date_key", "fiscal_year")
+
+
 @dataclass
 class Marts:
     """The staging views and marts of one data folder, as lazy DataFrames."""
@@ -289,8 +330,13 @@ class Marts:
     dim_geography: DataFrame
     dim_date: DataFrame
     fct_claims: DataFrame
+    claim_measures: DataFrame | None = None
 
     def star(self) -> DataFrame:
+        if self.claim_measures is not None:
+            return star_from_measures(
+                self.claim_measures, self.dim_providers, self.dim_procedures, self.dim_geography, self.dim_date
+            )
         return claims_star(self.fct_claims, self.dim_providers, self.dim_procedures, self.dim_geography, self.dim_date)
 
     def by_name(self) -> dict[str, DataFrame]:
@@ -303,27 +349,43 @@ class Marts:
         }
 
 
+def latest_state(stg: DataFrame) -> DataFrame:
+    """Each NPI's state in its latest data year: the only provider column the fact needs."""
+    return latest_per_key(stg.select("provider_npi", "state_abbr", "data_year"), ["provider_npi"], ["data_year"]).select(
+        "provider_npi", "state_abbr"
+    )
+
+
 def marts_from_raw(
     spark: SparkSession,
     raw_claims: DataFrame,
     raw_providers: DataFrame,
     raw_procedures: DataFrame,
     loaded_at: dt.datetime = RUN_TIMESTAMP,
+    narrow_providers: DataFrame | None = None,
 ) -> Marts:
-    """Staging and marts over the given raw tables."""
+    """Staging and marts over the given raw tables.
+
+    ``narrow_providers`` may give the same raw providers with only state and RUCA filled;
+    the geography and the fact's state then come from it, so those two plans do not carry
+    every provider column through their per-key picks.
+    """
     sc = stg_claims(raw_claims, loaded_at)
     sp = stg_providers(raw_providers, loaded_at)
+    narrow = stg_providers(narrow_providers, loaded_at) if narrow_providers is not None else sp
     spr = stg_procedures(raw_procedures, loaded_at)
     providers = dim_providers(sp, loaded_at)
+    measures = claim_measures(sc)
     return Marts(
         stg_claims=sc,
         stg_providers=sp,
         stg_procedures=spr,
         dim_providers=providers,
         dim_procedures=dim_procedures(spr, loaded_at),
-        dim_geography=dim_geography(sp),
+        dim_geography=dim_geography(narrow),
         dim_date=dim_date(spark),
-        fct_claims=fct_claims(sc, providers),
+        fct_claims=measures.join(latest_state(narrow), "provider_npi", "left").select(*FACT_COLUMNS),
+        claim_measures=measures,
     )
 
 
