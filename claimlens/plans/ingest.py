@@ -165,13 +165,20 @@ class EmptyRelease(ValueError):
 
 
 def load_release(
-    lines: DataFrame, store: "RawStore", year: int, run_date: dt.date = RUN_DATE
+    lines: DataFrame,
+    store: "RawStore",
+    year: int,
+    run_date: dt.date = RUN_DATE,
+    before: dict[str, int] | None = None,
 ) -> list["LoadAudit"]:
     """Load one release into the raw store, replacing only ``year``; returns three audits.
 
     Headers are normalized and columns selected by name (missing ones load as NULL). The
     release is read once and kept (memory, spilling to disk) while it feeds the claims,
-    providers and procedures writes; a lost executor just recomputes its share.
+    providers and procedures writes; a lost executor just recomputes its share. A release
+    without lines is an error: its claims write touches no partition, so nothing is
+    replaced, and the other tables are not written. ``before`` may carry the tables' row
+    counts from the previous load to save counting them again.
     """
     from pyspark import StorageLevel
 
@@ -181,12 +188,14 @@ def load_release(
     release, _missing = select_with_drift(release, keep=["release_year", *FILE_ORDER])
     release = release.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if release.isEmpty():
-            raise EmptyRelease(f"release {year} has no lines")
-        before = {t: store.count(t) for t in ("claims", "providers", "procedures")}
+        tables = ("claims", "providers", "procedures")
+        before = dict(before) if before else {t: store.count(t) for t in tables}
         store.create()
+        claims = store.replace_year("claims", raw_claims(release, run_date), year, before["claims"])
+        if claims.rows_inbound == 0:
+            raise EmptyRelease(f"release {year} has no lines")
         return [
-            store.replace_year("claims", raw_claims(release, run_date), year, before["claims"]),
+            claims,
             store.replace_year("providers", raw_providers(release, run_date), year, before["providers"]),
             store.replace_year("procedures", raw_procedures(release, run_date), year, before["procedures"]),
         ]
@@ -212,8 +221,11 @@ def ingest_release(
     store = RawStore(spark, root or run_folder(spark, "raw"))
     lines = release_lines(spark, data_dir)
     rows = []
+    counts = None  # rows per table after the previous load
     for load_no, year in enumerate(years, start=1):
-        for audit in load_release(lines, store, year, run_date):
+        audits = load_release(lines, store, year, run_date, counts)
+        counts = {a.table_name: a.rows_after for a in audits}
+        for audit in audits:
             rows.append(
                 (load_no, audit.table_name, audit.data_year, audit.rows_before, audit.rows_inbound,
                  audit.rows_after, audit.year_rows, audit.count_ok)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.geography import OTHER_REGION
 from claimlens.functions.numeric import ratio
-from claimlens.operators.quantiles import approx_median, exact_median
+from claimlens.operators.quantiles import approx_median, exact_medians
 from claimlens.operators.ranking import top_k
 from claimlens.plans.models import Marts, build_marts
 
@@ -79,13 +79,9 @@ def state_summary(star: DataFrame, geography: DataFrame) -> DataFrame:
 def state_drilldown(star: DataFrame, state: str) -> DataFrame:
     """Providers billing in one state with their services, payment and average cost."""
     rows = star.where(F.col("state_abbr") == state)
-    per = rows.groupBy("provider_npi").agg(
-        F.first("provider_name").alias("provider_name"),
-        F.first("specialty").alias("specialty"),
-        F.first("city").alias("city"),
-        total_services(),
-        total_payment(),
-    )
+    # Name, specialty and city depend on the provider alone: grouping by them adds no groups
+    # and keeps the aggregation hash-based.
+    per = rows.groupBy("provider_npi", "provider_name", "specialty", "city").agg(total_services(), total_payment())
     return per.select(
         "provider_npi", "provider_name", "specialty", "city", "total_services", "total_payment",
         avg_cost_per_claim(),
@@ -100,10 +96,10 @@ def specialty_summary(star: DataFrame) -> DataFrame:
 
 def fact_medians(fact: DataFrame) -> DataFrame:
     """Exact medians of fact-row services and average payments (one row)."""
-    services = exact_median(fact, "total_services").withColumnRenamed("median", "median_services")
-    payment = exact_median(fact, "avg_medicare_payment").withColumnRenamed("median", "median_avg_payment")
-    # Two one-row frames side by side: the second enters as a scalar subquery.
-    return services.select("median_services", payment.scalar().alias("median_avg_payment"))
+    both = exact_medians(fact, ["total_services", "avg_medicare_payment"])
+    return both.select(
+        F.col("total_services").alias("median_services"), F.col("avg_medicare_payment").alias("median_avg_payment")
+    )
 
 
 def approx_fact_medians(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -116,9 +112,7 @@ def approx_fact_medians(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def cost_volume_quadrants(star: DataFrame, medians: DataFrame) -> DataFrame:
     """Each provider-procedure point labelled high or low volume and cost against the medians."""
-    points = star.groupBy("provider_npi", "hcpcs_code").agg(
-        F.first("specialty").alias("specialty"), total_services(), total_payment()
-    )
+    points = star.groupBy("provider_npi", "hcpcs_code", "specialty").agg(total_services(), total_payment())
     med_services = medians.select("median_services").scalar()
     med_payment = medians.select("median_avg_payment").scalar()
     avg = ratio(F.col("total_payment"), F.col("total_services"))
@@ -301,12 +295,7 @@ def top_procedures(star: DataFrame, n: int = 10) -> DataFrame:
 
 
 def _provider_table(star: DataFrame) -> DataFrame:
-    per = star.groupBy("provider_npi").agg(
-        F.first("provider_name").alias("provider_name"),
-        F.first("specialty").alias("specialty"),
-        total_payment(),
-        total_services(),
-    )
+    per = star.groupBy("provider_npi", "provider_name", "specialty").agg(total_payment(), total_services())
     return per.select(
         "provider_npi", "provider_name", "specialty", "total_payment", "total_services", avg_cost_per_claim(),
         ratio(F.col("total_payment"), grand_total(star)).alias("provider_share"),
@@ -328,8 +317,9 @@ def top_specialties(star: DataFrame, n: int = 10) -> DataFrame:
 
 def top_combinations(star: DataFrame, n: int = 20) -> DataFrame:
     """Specialty, procedure and census region combinations receiving the most payment."""
-    per = star.groupBy("specialty", "hcpcs_code", "census_region").agg(
-        F.first("hcpcs_description").alias("hcpcs_description"), total_payment(), total_services()
+    # The description depends on the code alone (one dimension row per code).
+    per = star.groupBy("specialty", "hcpcs_code", "census_region", "hcpcs_description").agg(
+        total_payment(), total_services()
     )
     per = per.select("specialty", "hcpcs_code", "hcpcs_description", "census_region", "total_payment", "total_services")
     order = [
@@ -375,7 +365,10 @@ def preview_rows(providers: DataFrame, n: int = 20) -> DataFrame:
 # Jobs over a data folder -------------------------------------------------------------------
 
 def _marts(spark: SparkSession, data_dir: str) -> Marts:
-    return build_marts(spark, data_dir)
+    """Published marts of the folder (built once per input version)."""
+    from claimlens.plans.published import published_marts
+
+    return published_marts(spark, data_dir)
 
 
 def state_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:

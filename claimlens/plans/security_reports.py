@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators.security import all_users, normalize_grants, visible_cells
-from claimlens.plans.models import build_marts
+from claimlens.plans.published import published_marts
 from claimlens.plans.reports import PAYMENT, growth_ratio
 from claimlens.sources.schemas import ENTITY_GRANTS_SCHEMA, REGION_GRANTS_SCHEMA
 from claimlens.sources.tables import read_table
@@ -80,19 +80,19 @@ def _grants(spark: SparkSession, data_dir: str):
 
 def rls_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
     regions, _ = _grants(spark, data_dir)
-    return rls_region(build_marts(spark, data_dir).star(), regions)
+    return rls_region(published_marts(spark, data_dir).star(), regions)
 
 
 def rls_entity_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
     _, entities = _grants(spark, data_dir)
-    return rls_entity_type(build_marts(spark, data_dir).star(), entities)
+    return rls_entity_type(published_marts(spark, data_dir).star(), entities)
 
 
 def rls_combined_report(spark: SparkSession, data_dir: str) -> DataFrame:
     regions, entities = _grants(spark, data_dir)
-    return rls_combined(build_marts(spark, data_dir).star(), regions, entities)
+    return rls_combined(published_marts(spark, data_dir).star(), regions, entities)
 
 
 def user_kpi_cards_report(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     regions, entities = _grants(spark, data_dir)
-    return user_kpi_cards(build_marts(spark, data_dir).star(), regions, entities, year)
+    return user_kpi_cards(published_marts(spark, data_dir).star(), regions, entities, year)

@@ -83,7 +83,8 @@ class RawStore:
         """Write ``rows`` (all of ``year``) into ``table``, replacing only that year's partition.
 
         ``before`` is the table's row count before the load (-1 when it did not exist);
-        it is counted here when not given.
+        it is counted here when not given. Rows written are observed during the write, and
+        the table and year counts after it come from one aggregate.
         """
         before = self.count(table) if before is None else before
         observed = Observation(f"load_{table}_{year}")
@@ -95,8 +96,10 @@ class RawStore:
             .parquet(self.path(table))
         )
         inbound = int(observed.get["rows"])
-        after = self.count(table)
-        return LoadAudit(table, year, before, inbound, after, self.count(table, year))
+        after = self.read(table).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("data_year") == year).alias("year_rows")
+        ).first()
+        return LoadAudit(table, year, before, inbound, int(after["rows"]), int(after["year_rows"]))
 
 
 def local_path(path: str) -> str:
