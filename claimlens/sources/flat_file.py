@@ -59,7 +59,9 @@ def read_flat_file(spark: SparkSession, path: str, release_year: int | None = No
     Adds ``source_file`` (file name), ``file_line`` (record number in the file, the header
     being line 1) and, when given, ``release_year``. Record numbers are computed without
     a single-task pass: each input split is counted, the few split counts are summed in
-    order, and each row adds its offset within the split.
+    order, and each row adds its offset within the split. Row ids are taken at the scan,
+    where they depend only on the file split and the position in it, so the two scans
+    below (split counts and rows) agree without copying the input anywhere.
     """
     raw = (
         spark.read.option("header", True)
@@ -74,7 +76,7 @@ def read_flat_file(spark: SparkSession, path: str, release_year: int | None = No
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_split_start"),
         F.monotonically_increasing_id().alias("_row_order"),
-    ).checkpoint()
+    )
     splits = tagged.groupBy("source_file", "_split_start").agg(
         F.count(F.lit(1)).alias("_split_rows"), F.min("_row_order").alias("_split_first")
     )
