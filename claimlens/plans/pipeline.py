@@ -27,8 +27,10 @@ MART_NAMES = ["dim_providers", "dim_procedures", "dim_geography", "dim_date", "f
 
 def write_mart(df: DataFrame, root: str, name: str) -> DataFrame:
     """Write ``df`` as mart ``name`` below ``root``, replacing it, and return the written table."""
+    from claimlens.plans.descriptions import with_descriptions
+
     path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    with_descriptions(df, name).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -14,6 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlens.plans.descriptions import with_descriptions
 from claimlens.plans.models import FACT_COLUMNS, Marts, build_marts, claim_measures, claims_star
 from claimlens.sources.tables import table_path
 
@@ -74,7 +75,7 @@ def published_marts(spark: SparkSession, data_dir: str) -> Marts:
     def publish(name: str, make) -> DataFrame:
         path = f"{root}/{name}"
         if not _complete(spark, path):
-            make().write.mode("overwrite").parquet(path)
+            with_descriptions(make(), name).write.mode("overwrite").parquet(path)
         tables[name] = spark.read.parquet(path)
         return tables[name]
 

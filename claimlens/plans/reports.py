@@ -187,11 +187,27 @@ def payment_growth(fact: DataFrame) -> DataFrame:
     )
 
 
-def provider_share(fact: DataFrame) -> DataFrame:
-    """Each provider's share of all payment (provider filters removed from the denominator)."""
-    per = fact.groupBy("provider_npi").agg(total_payment())
+def provider_share(
+    fact: DataFrame, slicers: Mapping[str, Sequence] | None = None, scope: str = "all", provider_columns=()
+) -> DataFrame:
+    """Each provider's share of payment.
+
+    Providers are those left by ``slicers``. With ``scope='all'`` the denominator drops the
+    slicers on provider columns (``provider_columns``) and keeps the others, as a share of
+    the total with provider filters removed; with ``scope='selected'`` it is the total of
+    the sliced rows, so shares add up to one within the selection.
+    """
+    slicers = dict(slicers or {})
+    rows = slice_star(fact, slicers)
+    if scope == "selected":
+        base = rows
+    elif scope == "all":
+        base = slice_star(fact, {k: v for k, v in slicers.items() if k not in set(provider_columns)})
+    else:
+        raise ValueError("scope must be 'all' or 'selected'")
+    per = rows.groupBy("provider_npi").agg(total_payment())
     return per.select(
-        "provider_npi", "total_payment", ratio(F.col("total_payment"), grand_total(fact)).alias("provider_share")
+        "provider_npi", "total_payment", ratio(F.col("total_payment"), grand_total(base)).alias("provider_share")
     )
 
 

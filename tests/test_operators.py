@@ -163,3 +163,20 @@ def test_csv_line_numbers_across_many_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {i + 2: str(i) for i in range(20000)}
+
+
+def test_provider_share_scopes(spark):
+    from claimlens.plans.reports import provider_share
+
+    rows = [("p1", "Cardiology", "South", Decimal("30.00")), ("p2", "Cardiology", "West", Decimal("10.00")),
+            ("p3", "Dermatology", "South", Decimal("60.00")), ("p4", "Dermatology", "South", None)]
+    star = spark.createDataFrame(rows, "provider_npi string, specialty string, census_region string, "
+                                       "total_medicare_payment decimal(22,2)")
+    unsliced = {r.provider_npi: r.provider_share for r in provider_share(star).collect()}
+    assert unsliced == {"p1": 0.3, "p2": 0.1, "p3": 0.6, "p4": None}
+    sl = {"specialty": ["Cardiology"], "census_region": ["South", "West"]}
+    selected = {r.provider_npi: r.provider_share for r in provider_share(star, sl, "selected").collect()}
+    assert selected == {"p1": 0.75, "p2": 0.25}
+    overall = {r.provider_npi: r.provider_share for r in
+               provider_share(star, sl, "all", provider_columns=["specialty"]).collect()}
+    assert overall == {"p1": 0.3, "p2": 0.1}
