@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.operators.cdc import TARGET_KEY, TARGET_VALUES, fold_changes, net_changes
+from claimlens.operators.cdc import TARGET_VALUES, fold_changes, net_changes
 from claimlens.operators.history import change_feed
 from claimlens.sources.schemas import CLAIM_CHANGES_SCHEMA, CLAIM_IMAGE_SCHEMA
 from claimlens.streaming.claims_merge import TARGET_SCHEMA

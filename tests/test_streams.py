@@ -104,3 +104,38 @@ def test_landing_stream_exactly_once_across_restart(spark, scratch):
     landing_stream(spark, source, sink, ckpt, once=True)
     got = sorted(tuple(r) for r in spark.read.schema(PAYER_CLAIMS_SCHEMA).parquet(sink).collect())
     assert got == sorted(rows)
+
+
+def _figures(state):
+    """Per year: rows, services (NULL when none) and payment in cents (NULL when none)."""
+    out = {}
+    for key, vals in state.items():
+        year = key[3]
+        svc, pay = vals[1], vals[5]
+        rows, s_sum, s_n, p_sum, p_n = out.get(year, (0, Decimal(0), 0, Decimal(0), 0))
+        out[year] = (rows + 1, s_sum + (svc or 0), s_n + (svc is not None), p_sum + (pay * svc if pay is not None and svc is not None else 0),
+                     p_n + (pay is not None and svc is not None))
+    return {y: (r, s if sn else None, p.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP") if pn else None)
+            for y, (r, s, sn, p, pn) in out.items() if r > 0}
+
+
+def test_live_figures_after_every_commit(spark, scratch):
+    rows = random_feed(33, commits=9)
+    source = os.path.join(scratch, "changes")
+    _landing(spark, rows, CLAIM_CHANGES_SCHEMA, source, "p1")
+    job = ClaimsMerge(spark, os.path.join(scratch, "live"))
+    job.run(source, once=True)
+    live = spark.read.parquet(job.live_root + "/batch=*").collect()
+    net = brute_net(rows)
+    for commit in sorted({r[16] for r in rows}):
+        state = brute_apply({}, {k: v for k, v in net.items() if k[0] <= commit})
+        want = _figures(state)
+        for r in live:
+            if r.commit_version != commit:
+                continue
+            services = r.services_sum if r.services_n > 0 else None
+            payment = r.payment_sum.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP") if r.payment_n > 0 else None
+            if r.row_count == 0:
+                assert r.data_year not in want
+            else:
+                assert want[r.data_year] == (r.row_count, services, payment), (commit, r.data_year)
