@@ -30,3 +30,8 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` per key (e.g. the latest ``data_year``)."""
     return _pick(df, keys, order, use_max=True)
+
+
+def new_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` whose key is not in ``existing`` yet (incremental loads by chunk)."""
+    return batch.join(existing.select(*keys).distinct(), list(keys), "left_anti")

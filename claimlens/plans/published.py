@@ -15,10 +15,19 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.plans.descriptions import with_descriptions
-from claimlens.plans.models import FACT_COLUMNS, Marts, build_marts, claim_measures, claims_star
+from claimlens.plans.models import (
+    FACT_COLUMNS,
+    Marts,
+    build_marts,
+    claim_measures,
+    claims_star,
+    dim_geography,
+    dim_providers,
+)
 from claimlens.sources.tables import table_path
 
-PUBLISHED = ["dim_providers", "dim_procedures", "dim_geography", "dim_date", "fct_claims", "claims_star"]
+PUBLISHED = ["stg_providers", "dim_providers", "dim_procedures", "dim_geography", "dim_date", "fct_claims",
+             "claims_star"]
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -79,11 +88,13 @@ def published_marts(spark: SparkSession, data_dir: str) -> Marts:
         tables[name] = spark.read.parquet(path)
         return tables[name]
 
-    # Dimensions first; the fact and the star are then built from the written tables, so
-    # each shared chain (provider picks, procedure picks) is computed once.
-    providers = publish("dim_providers", lambda: built.dim_providers)
+    # The per-release provider pick feeds two dimensions: it is written once and both read
+    # it. Dimensions come next; the fact and the star are built from the written tables, so
+    # no shared chain is computed twice.
+    stg_providers = publish("stg_providers", lambda: built.stg_providers)
+    providers = publish("dim_providers", lambda: dim_providers(stg_providers))
     procedures = publish("dim_procedures", lambda: built.dim_procedures)
-    geography = publish("dim_geography", lambda: built.dim_geography)
+    geography = publish("dim_geography", lambda: dim_geography(stg_providers))
     dates = publish("dim_date", lambda: built.dim_date)
     fact = publish(
         "fct_claims",
@@ -94,7 +105,7 @@ def published_marts(spark: SparkSession, data_dir: str) -> Marts:
     star = publish("claims_star", lambda: claims_star(fact, providers, procedures, geography, dates))
     marts = PublishedMarts(
         stg_claims=built.stg_claims,
-        stg_providers=built.stg_providers,
+        stg_providers=stg_providers,
         stg_procedures=built.stg_procedures,
         dim_providers=providers,
         dim_procedures=procedures,

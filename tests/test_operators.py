@@ -180,3 +180,11 @@ def test_provider_share_scopes(spark):
     overall = {r.provider_npi: r.provider_share for r in
                provider_share(star, sl, "all", provider_columns=["specialty"]).collect()}
     assert overall == {"p1": 0.3, "p2": 0.1}
+
+
+def test_new_keys_keeps_unseen_keys_only(spark):
+    from claimlens.operators.dedup import new_keys
+
+    batch = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
+    seen = spark.createDataFrame([("a",), ("a",), ("c",)], "k string")
+    assert [r.k for r in new_keys(batch, seen, ["k"]).collect()] == ["b"]
