@@ -81,8 +81,13 @@ def run_daily(
     year: int,
     run_date: dt.date = ingest.RUN_DATE,
     loaded_at: dt.datetime = RUN_TIMESTAMP,
+    raw_min_rows: int = 1000,
+    mart_minimums: dict[str, int] | None = None,
 ) -> PipelineRun:
-    """Ingest ``year`` → raw gate → staging → marts → model tests → mart gate."""
+    """Ingest ``year`` → raw gate → staging → marts → model tests → mart gate.
+
+    ``raw_min_rows`` and ``mart_minimums`` are the gates' thresholds.
+    """
     run = PipelineRun()
     try:
         audits = ingest.load_release(lines, store, year, run_date)
@@ -92,7 +97,7 @@ def run_daily(
         return run
     raw_claims = store.read("claims")
     try:
-        gate = qr.enforce_raw_gate(qr.raw_gate(raw_claims))
+        gate = qr.enforce_raw_gate(qr.raw_gate(raw_claims, raw_min_rows))
         run.step("raw_gate", gate["status"], str(gate))
     except qr.GateFailed as exc:
         run.step("raw_gate", "FAILED", str(exc))
@@ -113,7 +118,7 @@ def run_daily(
         run.step("model_tests", "FAILED", str(exc))
         return run
     try:
-        qr.enforce_mart_gate(qr.mart_gate(written))
+        qr.enforce_mart_gate(qr.mart_gate(written, mart_minimums or qr.MART_MINIMUMS))
         run.step("mart_gate", "OK")
     except qr.GateFailed as exc:
         run.step("mart_gate", "FAILED", str(exc))
