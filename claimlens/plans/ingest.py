@@ -176,12 +176,13 @@ def load_release(
     Headers are normalized and columns selected by name (missing ones load as NULL). The
     release is read once and kept (memory, spilling to disk) while it feeds the claims,
     providers and procedures writes; a lost executor just recomputes its share. A release
-    without lines is an error: its claims write touches no partition, so nothing is
-    replaced, and the other tables are not written. ``before`` may carry the tables' row
-    counts from the previous load to save counting them again.
+    without lines is an error: its writes touch no partition, so nothing is replaced. The
+    three writes are independent jobs and are submitted together. ``before`` may carry the
+    tables' row counts from the previous load to save counting them again.
     """
     from pyspark import StorageLevel
 
+    from claimlens.session import run_jobs
     from claimlens.sources.flat_file import normalize_headers, select_with_drift
 
     release = normalize_headers(lines).where(F.col("release_year") == year)
@@ -191,14 +192,14 @@ def load_release(
         tables = ("claims", "providers", "procedures")
         before = dict(before) if before else {t: store.count(t) for t in tables}
         store.create()
-        claims = store.replace_year("claims", raw_claims(release, run_date), year, before["claims"])
-        if claims.rows_inbound == 0:
+        builders = {"claims": raw_claims, "providers": raw_providers, "procedures": raw_procedures}
+        audits = run_jobs(*[
+            (lambda t=t: store.replace_year(t, builders[t](release, run_date), year, before[t])) for t in tables
+        ])
+        if audits[0].rows_inbound == 0:
+            # Empty writes touch no partition, so nothing was replaced.
             raise EmptyRelease(f"release {year} has no lines")
-        return [
-            claims,
-            store.replace_year("providers", raw_providers(release, run_date), year, before["providers"]),
-            store.replace_year("procedures", raw_procedures(release, run_date), year, before["procedures"]),
-        ]
+        return audits
     finally:
         release.unpersist()
 

@@ -71,7 +71,7 @@ def published_marts(spark: SparkSession, data_dir: str) -> Marts:
     Within one application the opened marts of an input version are reused, so a report
     costs only its own scan and aggregation.
     """
-    from claimlens.session import shared_dir
+    from claimlens.session import run_jobs, shared_dir
 
     sig = input_signature(spark, [table_path(data_dir, "release_rows")])
     root = f"{shared_dir(spark)}/published-marts-{sig}"
@@ -91,11 +91,15 @@ def published_marts(spark: SparkSession, data_dir: str) -> Marts:
     # The per-release provider pick feeds two dimensions: it is written once and both read
     # it. Dimensions come next; the fact and the star are built from the written tables, so
     # no shared chain is computed twice.
-    stg_providers = publish("stg_providers", lambda: built.stg_providers)
-    providers = publish("dim_providers", lambda: dim_providers(stg_providers))
-    procedures = publish("dim_procedures", lambda: built.dim_procedures)
-    geography = publish("dim_geography", lambda: dim_geography(stg_providers))
-    dates = publish("dim_date", lambda: built.dim_date)
+    stg_providers, procedures, dates = run_jobs(
+        lambda: publish("stg_providers", lambda: built.stg_providers),
+        lambda: publish("dim_procedures", lambda: built.dim_procedures),
+        lambda: publish("dim_date", lambda: built.dim_date),
+    )
+    providers, geography = run_jobs(
+        lambda: publish("dim_providers", lambda: dim_providers(stg_providers)),
+        lambda: publish("dim_geography", lambda: dim_geography(stg_providers)),
+    )
     fact = publish(
         "fct_claims",
         lambda: claim_measures(built.stg_claims)

@@ -56,3 +56,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def run_jobs(*jobs):
+    """Run independent Spark actions (zero-argument callables) concurrently; return results.
+
+    Each action is a separate Spark job; submitting them together lets the scheduler overlap
+    their stages instead of running one small job after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(jobs) == 1:
+        return [jobs[0]()]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
