@@ -50,3 +50,35 @@ def test_clean_build_passes_both_gates(spark, scratch):
                     mart_minimums=minimums)
     steps = _steps(run)
     assert steps["mart_gate"] == "OK" and run.ok, run.steps
+
+
+def test_csv_release_loads_into_raw_tables(spark, scratch):
+    from decimal import Decimal
+
+    from claimlens.plans.ingest import load_release
+    from claimlens.sources.flat_file import read_flat_file
+
+    path = os.path.join(scratch, "release_2022.csv")
+    # A small made-up release file with padded, upper-case headers and no gender column.
+    header = ",".join(f" {c.upper()} " for c in RELEASE_COLUMNS if c != "rndrng_prvdr_gndr")
+    lines = [header]
+    for i in range(30):
+        cells = {c: "" for c in RELEASE_COLUMNS}
+        cells.update(rndrng_npi=f"{1000000000 + i % 3}", rndrng_prvdr_last_org_name=f"Org {i % 3}" if i > 2 else "First",
+                     hcpcs_cd="J1100", hcpcs_desc="Injection" if i else "Injection, first", place_of_srvc="O",
+                     tot_benes="7.5", tot_srvcs="1,234.50" if i == 4 else "3", avg_mdcr_pymt_amt="12.345")
+        lines.append(",".join(f'"{cells[c]}"' for c in RELEASE_COLUMNS if c != "rndrng_prvdr_gndr"))
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    store = RawStore(spark, os.path.join(scratch, "raw"))
+    audits = load_release(read_flat_file(spark, path, release_year=2022), store, 2022)
+    assert [(a.table_name, a.rows_before, a.rows_inbound, a.rows_after) for a in audits] == [
+        ("claims", -1, 30, 30), ("providers", -1, 3, 3), ("procedures", -1, 1, 1)]
+    claims = store.read("claims").collect()
+    assert {r.tot_benes for r in claims} == {8}
+    assert sum(1 for r in claims if r.tot_srvcs is None) == 1
+    assert {r.avg_mdcr_pymt_amt for r in claims} == {Decimal("12.35")}
+    providers = {r.rndrng_npi: r for r in store.read("providers").collect()}
+    assert providers["1000000000"].rndrng_prvdr_last_org_name == "First"
+    assert all(r.rndrng_prvdr_gndr is None for r in providers.values())
+    assert store.read("procedures").first().hcpcs_desc == "Injection, first"
