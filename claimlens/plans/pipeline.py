@@ -105,12 +105,13 @@ def run_daily(
     m = marts_from_raw(spark, raw_claims, store.read("providers"), store.read("procedures"), loaded_at)
     publish_staging(m)
     run.step("staging", "OK")
-    written = {}
-    for name, df in m.by_name().items():
-        written[name] = write_mart(df, marts_root, name)
-        run.marts[name] = written[name].count()
+    from claimlens.plans.published import write_star
+
+    built = write_star(spark, m, marts_root)
+    written = built.by_name()
+    for name, df in written.items():
+        run.marts[name] = df.count()
     run.step("marts", "OK", str(run.marts))
-    built = Marts(m.stg_claims, m.stg_providers, m.stg_procedures, **written)
     try:
         failing = qr.enforce_model_suite(qr.model_suite(built))
         run.step("model_tests", "OK" if not failing else "WARN", f"{len(failing)} warning(s)")

@@ -26,8 +26,6 @@ from claimlens.plans.models import (
 )
 from claimlens.sources.tables import table_path
 
-PUBLISHED = ["stg_providers", "dim_providers", "dim_procedures", "dim_geography", "dim_date", "fct_claims",
-             "claims_star"]
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -65,34 +63,28 @@ class PublishedMarts(Marts):
 _OPENED: dict[tuple[str, str], Marts] = {}
 
 
-def published_marts(spark: SparkSession, data_dir: str) -> Marts:
-    """The marts of ``data_dir``, building and publishing them on first use.
+def write_star(spark: SparkSession, built: Marts, root: str, reuse: bool = False) -> Marts:
+    """Write the five marts and the star table of ``built`` below ``root``; return them read back.
 
-    Within one application the opened marts of an input version are reused, so a report
-    costs only its own scan and aggregation.
+    The per-release provider pick feeds two dimensions, so it is written once (as
+    ``_stg_providers``) and both read it. Independent dimensions are written together; the
+    fact and the star are then built from the written tables, so no shared chain is
+    computed twice. With ``reuse``, tables already complete in ``root`` are read, not
+    rebuilt.
     """
-    from claimlens.session import run_jobs, shared_dir
+    from claimlens.session import run_jobs
 
-    sig = input_signature(spark, [table_path(data_dir, "release_rows")])
-    root = f"{shared_dir(spark)}/published-marts-{sig}"
-    key = (spark.sparkContext.applicationId, root)
-    if key in _OPENED:
-        return _OPENED[key]
-    built = build_marts(spark, data_dir)
     tables: dict[str, DataFrame] = {}
 
     def publish(name: str, make) -> DataFrame:
         path = f"{root}/{name}"
-        if not _complete(spark, path):
+        if not (reuse and _complete(spark, path)):
             with_descriptions(make(), name).write.mode("overwrite").parquet(path)
         tables[name] = spark.read.parquet(path)
         return tables[name]
 
-    # The per-release provider pick feeds two dimensions: it is written once and both read
-    # it. Dimensions come next; the fact and the star are built from the written tables, so
-    # no shared chain is computed twice.
     stg_providers, procedures, dates = run_jobs(
-        lambda: publish("stg_providers", lambda: built.stg_providers),
+        lambda: publish("_stg_providers", lambda: built.stg_providers),
         lambda: publish("dim_procedures", lambda: built.dim_procedures),
         lambda: publish("dim_date", lambda: built.dim_date),
     )
@@ -118,5 +110,20 @@ def published_marts(spark: SparkSession, data_dir: str) -> Marts:
         fct_claims=fact,
     )
     marts.star_table = star
-    _OPENED[key] = marts
     return marts
+
+
+def published_marts(spark: SparkSession, data_dir: str) -> Marts:
+    """The marts of ``data_dir``, building and publishing them on first use.
+
+    Within one application the opened marts of an input version are reused, so a report
+    costs only its own scan and aggregation.
+    """
+    from claimlens.session import shared_dir
+
+    sig = input_signature(spark, [table_path(data_dir, "release_rows")])
+    root = f"{shared_dir(spark)}/published-marts-{sig}"
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _OPENED:
+        _OPENED[key] = write_star(spark, build_marts(spark, data_dir), root, reuse=True)
+    return _OPENED[key]
