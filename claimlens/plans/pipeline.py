@@ -46,14 +46,17 @@ def export_marts(marts: dict[str, DataFrame], root: str, year: int) -> DataFrame
 
     Returns one row per mart with the number of rows written (counted from the extract).
     """
+    from claimlens.session import run_jobs
+
     spark = next(iter(marts.values())).sparkSession
-    rows = []
-    for name in MART_NAMES:
+
+    def extract(name: str):
         df = marts[name]
         if name == "fct_claims":
             df = df.where(F.col("data_year") == year)
-        written = write_mart(df, root, name)
-        rows.append((name, written.count()))
+        return name, write_mart(df, root, name).count()
+
+    rows = run_jobs(*[(lambda n=n: extract(n)) for n in MART_NAMES])
     return spark.createDataFrame(rows, "mart string, rows_written bigint")
 
 
@@ -151,9 +154,11 @@ def build_fct_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_marts_job(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    """Extract the published marts of ``data_dir`` for a dashboard, the fact limited to ``year``."""
+    from claimlens.plans.published import published_marts
     from claimlens.session import run_folder
 
-    return export_marts(build_marts(spark, data_dir).by_name(), run_folder(spark, "export"), year)
+    return export_marts(published_marts(spark, data_dir).by_name(), run_folder(spark, "export"), year)
 
 
 def stg_claims_view(spark: SparkSession, data_dir: str) -> DataFrame:
