@@ -132,13 +132,18 @@ class ClaimsMerge:
         live = figures_after_commits(year_figures(prev), states)
         versions.write_batch(live, self.live_root, batch_id)
 
-    def run(self, source_path: str, once: bool = True) -> None:
+    def run(self, source_path: str, once: bool = True):
+        """Start the stream; with ``once`` process what is available and stop, else trigger hourly.
+
+        Returns the streaming query (already finished when ``once``).
+        """
         stream = self.spark.readStream.schema(CLAIM_CHANGES_SCHEMA).parquet(stream_source_path(source_path))
         writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="60 minutes")
         query = writer.start()
         if once:
             query.awaitTermination()
+        return query
 
     def target(self) -> DataFrame:
         return versions.read_latest(self.spark, self.target_root, TARGET_SCHEMA)
