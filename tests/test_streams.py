@@ -139,3 +139,22 @@ def test_live_figures_after_every_commit(spark, scratch):
                 assert r.data_year not in want
             else:
                 assert want[r.data_year] == (r.row_count, services, payment), (commit, r.data_year)
+
+
+def _table_rows(spark, folder, name, schema):
+    return [tuple(r) for r in spark.read.parquet(os.path.join(folder, f"{name}.parquet")).select(*schema.fieldNames()).collect()]
+
+
+def test_merge_stream_over_the_change_tables(spark, scratch, data_root):
+    from claimlens.sources.tables import table_path
+
+    for folder in [os.path.join(data_root, n) for n in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root, n))]:
+        rows = _table_rows(spark, folder, "claim_changes", CLAIM_CHANGES_SCHEMA)
+        job = ClaimsMerge(spark, os.path.join(scratch, os.path.basename(folder)))
+        job.run(table_path(folder, "claim_changes"), once=True)
+        want = brute_apply({}, brute_net(rows))
+        got = {(r.provider_npi, r.hcpcs_code, r.place_of_service, r.data_year): tuple(r[v] for v in TARGET_VALUES)
+               for r in job.target().collect()}
+        assert got == want, os.path.basename(folder)
+        live = {r.data_year: (r.row_count, r.total_services, r.total_payment) for r in job.live().collect()}
+        assert live == _figures(want), os.path.basename(folder)
