@@ -41,3 +41,11 @@ def fiscal_quarter(d: Column) -> Column:
 def year_start(year: Column) -> Column:
     """January 1 of ``year``: the date a yearly fact row is filed under."""
     return F.make_date(year, F.lit(1), F.lit(1))
+
+
+def ntz(moment) -> Column:
+    """A timestamp-without-time-zone literal for a naive ``datetime``.
+
+    Built from text, so it means the same wall-clock time whatever the session time zone.
+    """
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.functions.calendar import calendar_columns, year_start
+from claimlens.functions.calendar import calendar_columns, ntz, year_start
 from claimlens.functions.geography import attach_state_names
 from claimlens.functions.labels import (
     entity_type,
@@ -41,7 +41,7 @@ DATE_END = dt.date(2024, 12, 31)
 
 
 def _stamp(loaded_at: dt.datetime) -> F.Column:
-    return F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at")
+    return ntz(loaded_at).alias("_loaded_at")
 
 
 # Staging ------------------------------------------------------------------------------
