@@ -98,3 +98,12 @@ def test_hcpcs_category_and_level(spark):
     assert out["6999F"][0] == "Surgery"
     assert out["N1234"][0] == "Other" and out["a0428"][0] == "Other" and out["Z9999"][0] == "Other"
     assert out["1"][0] == "Other"
+
+
+def test_exact_round_of_whole_number_quotients(spark):
+    from claimlens.plans.warehouse_log import exact_round
+
+    df = spark.createDataFrame([(1150, 1000), (1149, 1000), (300, 60000), (0, 1000), (3, 2)], "n long, d long")
+    got = [r[0] for r in df.select(exact_round(F.col("n"), F.col("d"), 1)).collect()]
+    assert got == [1.2, 1.1, 0.0, 0.0, 1.5]
+    assert df.select(exact_round(F.col("n"), F.col("d"), 2)).collect()[2][0] == 0.01
