@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from claimlens.functions.calendar import ntz
 from claimlens.functions.numeric import MONEY
 from claimlens.operators.cdc import TARGET_KEY, fold_changes, net_changes
 from claimlens.sources.schemas import CLAIM_CHANGES_SCHEMA
@@ -126,7 +127,10 @@ class ClaimsMerge:
         spark = self.spark
         prev = versions.read_before(spark, self.target_root, batch_id, TARGET_SCHEMA)
         net = net_changes(batch)
-        new_target, states = fold_changes(prev, net)
+        # Rows written by this batch are stamped with the latest commit time it applies: the
+        # same on a replay, so a replayed batch rewrites identical rows.
+        stamp = batch.agg(F.max("_commit_timestamp")).first()[0]
+        new_target, states = fold_changes(prev, net, now=ntz(stamp) if stamp is not None else None)
         states = states.checkpoint()  # cut lineage; the same states feed both outputs
         versions.write_batch(new_target, self.target_root, batch_id)
         live = figures_after_commits(year_figures(prev), states)

@@ -47,13 +47,12 @@ def test_merge_stream_restart_and_replay(spark, scratch):
     before = versions.complete_batches(spark, job.target_root)
     job.run(source, once=True)
     assert versions.complete_batches(spark, job.target_root) == before
-    # Replaying the last batch rewrites the same content.
+    # Replaying the last batch rewrites the same content, stamps included.
     last = before[-1]
+    first_rows = sorted((tuple(r) for r in job.target().collect()), key=repr)
     replay_input = spark.createDataFrame(second, CLAIM_CHANGES_SCHEMA)
     job.apply_batch(replay_input, last)
-    again = {(r.provider_npi, r.hcpcs_code, r.place_of_service, r.data_year): tuple(r[v] for v in TARGET_VALUES)
-             for r in job.target().collect()}
-    assert again == want
+    assert sorted((tuple(r) for r in job.target().collect()), key=repr) == first_rows
     # Live figures after the last commit equal the figures of the final target.
     live = {r.data_year: tuple(r) for r in job.live().collect()}
     direct = {r.data_year: tuple(r) for r in live_view(year_figures(job.target())).collect()}
