@@ -18,13 +18,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "claimlens", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings plus ``conf``."""
+def build_session(
+    master: str | None = None, app_name: str = "claimlens", conf: dict[str, str] | None = None
+) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings, overridden by ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
