@@ -32,6 +32,7 @@ def total_payment(alias: str = "total_payment") -> Column:
 
 
 def total_services(alias: str = "total_services") -> Column:
+    """Total service units under the current grouping."""
     return _sum("total_services", alias)
 
 
@@ -245,28 +246,34 @@ def mainland_region_payment(star: DataFrame) -> DataFrame:
 
 
 def total_payment_by_state_year(fact: DataFrame) -> DataFrame:
+    """Total Medicare payment per state and year; a NULL state is its own group."""
     return fact.groupBy("state_abbr", F.col("data_year").cast("int").alias("data_year")).agg(total_payment())
 
 
 def total_services_by_category(star: DataFrame) -> DataFrame:
+    """Total service units per procedure category."""
     return star.groupBy("hcpcs_category").agg(total_services())
 
 
 def beneficiaries_by_specialty(star: DataFrame) -> DataFrame:
+    """Sum of fact-row beneficiary maxima per specialty (an upper bound)."""
     return star.groupBy("specialty").agg(beneficiary_count())
 
 
 def distinct_providers_by_region(star: DataFrame) -> DataFrame:
+    """Exact distinct billing providers per census region."""
     return star.groupBy("census_region").agg(total_providers())
 
 
 def claim_count_by_year(fact: DataFrame) -> DataFrame:
+    """Claim rows (provider, procedure and year aggregates) per year."""
     return fact.groupBy(F.col("data_year").cast("int").alias("data_year")).agg(
         F.count_distinct("claim_key").cast("bigint").alias("claim_count")
     )
 
 
 def avg_cost_by_procedure(fact: DataFrame) -> DataFrame:
+    """Payment, services and payment per service for each procedure code."""
     per = fact.groupBy("hcpcs_code").agg(total_payment(), total_services())
     return per.select("hcpcs_code", "total_payment", "total_services", avg_cost_per_claim())
 
@@ -311,6 +318,7 @@ def top_procedures(star: DataFrame, n: int = 10) -> DataFrame:
 
 
 def _provider_table(star: DataFrame) -> DataFrame:
+    """Per provider: payment, services, average cost and share of all payment."""
     per = star.groupBy("provider_npi", "provider_name", "specialty").agg(total_payment(), total_services())
     return per.select(
         "provider_npi", "provider_name", "specialty", "total_payment", "total_services", avg_cost_per_claim(),
@@ -319,14 +327,17 @@ def _provider_table(star: DataFrame) -> DataFrame:
 
 
 def top_providers(star: DataFrame, n: int = 10) -> DataFrame:
+    """Providers with the highest payment, with services, average cost and share."""
     return top_k(_provider_table(star), [F.desc_nulls_last("total_payment"), F.asc("provider_npi")], n)
 
 
 def bottom_providers(star: DataFrame, n: int = 10) -> DataFrame:
+    """Providers with the lowest payment (negative totals first, NULL last)."""
     return top_k(_provider_table(star), [F.asc_nulls_last("total_payment"), F.asc("provider_npi")], n)
 
 
 def top_specialties(star: DataFrame, n: int = 10) -> DataFrame:
+    """Specialties with the highest payment, with distinct provider counts."""
     per = star.groupBy("specialty").agg(total_payment(), total_providers())
     return top_k(per, [F.desc_nulls_last("total_payment"), F.asc_nulls_last("specialty")], n)
 
