@@ -533,3 +533,8 @@ def preview_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _marts(spark, data_dir).star()
+
+
+def provider_share_in_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's share of payment within the default slicer selection (adds up to one)."""
+    return provider_share(_marts(spark, data_dir).star(), DEFAULT_SLICERS, scope="selected")
