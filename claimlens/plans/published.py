@@ -11,6 +11,7 @@ Spark's ``_SUCCESS`` file; an incomplete folder is simply built again.
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +62,7 @@ class PublishedMarts(Marts):
 
 
 _OPENED: dict[tuple[str, str], Marts] = {}
+_OPENING = threading.Lock()
 
 
 def write_star(spark: SparkSession, built: Marts, root: str, reuse: bool = False) -> Marts:
@@ -124,6 +126,7 @@ def published_marts(spark: SparkSession, data_dir: str) -> Marts:
     sig = input_signature(spark, [table_path(data_dir, "release_rows")])
     root = f"{shared_dir(spark)}/published-marts-{sig}"
     key = (spark.sparkContext.applicationId, root)
-    if key not in _OPENED:
-        _OPENED[key] = write_star(spark, build_marts(spark, data_dir), root, reuse=True)
+    with _OPENING:  # one build per input version, even when reports start together
+        if key not in _OPENED:
+            _OPENED[key] = write_star(spark, build_marts(spark, data_dir), root, reuse=True)
     return _OPENED[key]
