@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.geography import OTHER_REGION
 from claimlens.functions.numeric import ratio
+from claimlens.operators.growth import period_growth
 from claimlens.operators.quantiles import approx_median, exact_medians
 from claimlens.operators.ranking import top_k
 from claimlens.plans.models import Marts
@@ -174,17 +175,10 @@ def fiscal_ytd_payment(star: DataFrame, dates: DataFrame) -> DataFrame:
 def payment_growth(fact: DataFrame) -> DataFrame:
     """Year-over-year payment growth per state; a missing prior year gives NULL, not a skip."""
     per = fact.groupBy("state_abbr", "data_year").agg(total_payment())
-    prior = per.select(
-        F.col("state_abbr").alias("p_state"),
-        (F.col("data_year") + 1).alias("p_year"),
-        F.col("total_payment").alias("prior_payment"),
-    )
-    joined = per.join(
-        prior, F.col("state_abbr").eqNullSafe(F.col("p_state")) & (F.col("data_year") == F.col("p_year")), "left"
-    )
-    growth = F.when(F.col("prior_payment") != 0, ratio(F.col("total_payment") - F.col("prior_payment"), F.col("prior_payment")))
-    return joined.select(
-        "state_abbr", F.col("data_year").cast("int"), "total_payment", "prior_payment", growth.alias("yoy_growth")
+    grown = period_growth(per, "data_year", "total_payment", by=["state_abbr"])
+    return grown.select(
+        "state_abbr", F.col("data_year").cast("int"), "total_payment",
+        F.col("prior_total_payment").alias("prior_payment"), F.col("growth").alias("yoy_growth"),
     )
 
 

@@ -188,3 +188,13 @@ def test_new_keys_keeps_unseen_keys_only(spark):
     batch = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
     seen = spark.createDataFrame([("a",), ("a",), ("c",)], "k string")
     assert [r.k for r in new_keys(batch, seen, ["k"]).collect()] == ["b"]
+
+
+def test_period_growth_does_not_skip_missing_periods(spark):
+    from claimlens.operators.growth import period_growth
+
+    rows = [("TX", 2020, Decimal("100")), ("TX", 2021, Decimal("150")), ("TX", 2023, Decimal("90")),
+            (None, 2021, Decimal("0")), (None, 2022, Decimal("5"))]
+    df = spark.createDataFrame(rows, "state string, year int, pay decimal(38,2)")
+    got = {(r.state, r.year): r.growth for r in period_growth(df, "year", "pay", by=["state"]).collect()}
+    assert got == {("TX", 2020): None, ("TX", 2021): 0.5, ("TX", 2023): None, (None, 2021): None, (None, 2022): None}
