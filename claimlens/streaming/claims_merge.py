@@ -136,14 +136,15 @@ class ClaimsMerge:
         live = figures_after_commits(year_figures(prev), states)
         versions.write_batch(live, self.live_root, batch_id)
 
-    def run(self, source_path: str, once: bool = True):
-        """Start the stream; with ``once`` process what is available and stop, else trigger hourly.
+    def run(self, source_path: str, once: bool = True, every: str = "60 minutes"):
+        """Start the stream; with ``once`` process what is available and stop, else trigger ``every``.
 
-        Returns the streaming query (already finished when ``once``).
+        Returns the streaming query (already finished when ``once``). On a timed trigger,
+        ``processAllAvailable`` returns only after a later trigger finds no new input.
         """
         stream = self.spark.readStream.schema(CLAIM_CHANGES_SCHEMA).parquet(stream_source_path(source_path))
         writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", self.checkpoint)
-        writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="60 minutes")
+        writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)
         query = writer.start()
         if once:
             query.awaitTermination()

@@ -12,15 +12,19 @@ from claimlens.streaming import versions
 MUTABLE = ["claim_status", "paid_amount", "loaded_at"]
 
 
-def landing_stream(spark: SparkSession, source_path: str, sink: str, checkpoint: str, once: bool = True):
+def landing_stream(
+    spark: SparkSession, source_path: str, sink: str, checkpoint: str, once: bool = True, every: str = "60 minutes"
+):
     """Append every newly landed row to a Parquet sink exactly once.
 
+    With ``once`` it processes what has landed and stops; otherwise it triggers ``every``.
+
     The file sink commits each batch's files in its own log together with the source
     offsets in the checkpoint, so after a stop the stream resumes without loss or repeat.
     """
     stream = spark.readStream.schema(PAYER_CLAIMS_SCHEMA).parquet(stream_source_path(source_path))
     writer = stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="60 minutes")
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)
     query = writer.start()
     if once:
         query.awaitTermination()
@@ -41,14 +45,15 @@ class PayerClaimsUpsert:
         new = upsert_latest(prev, batch.select(*PAYER_CLAIMS_SCHEMA.fieldNames()), "claim_id", MUTABLE, "loaded_at")
         versions.write_batch(new, self.target_root, batch_id)
 
-    def run(self, source_path: str, once: bool = True):
-        """Start the stream; with ``once`` process what is available and stop, else trigger hourly.
+    def run(self, source_path: str, once: bool = True, every: str = "60 minutes"):
+        """Start the stream; with ``once`` process what is available and stop, else trigger ``every``.
 
-        Returns the streaming query (already finished when ``once``).
+        Returns the streaming query (already finished when ``once``). On a timed trigger,
+        ``processAllAvailable`` returns only after a later trigger finds no new input.
         """
         stream = self.spark.readStream.schema(PAYER_CLAIMS_SCHEMA).parquet(stream_source_path(source_path))
         writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", self.checkpoint)
-        writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="60 minutes")
+        writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)
         query = writer.start()
         if once:
             query.awaitTermination()

@@ -157,3 +157,18 @@ def test_merge_stream_over_the_change_tables(spark, scratch, data_root):
         assert got == want, os.path.basename(folder)
         live = {r.data_year: (r.row_count, r.total_services, r.total_payment) for r in job.live().collect()}
         assert live == _figures(want), os.path.basename(folder)
+
+
+def test_merge_stream_on_a_timed_trigger(spark, scratch):
+    rows = random_feed(44, commits=5)
+    source = os.path.join(scratch, "changes")
+    _landing(spark, rows, CLAIM_CHANGES_SCHEMA, source, "p1")
+    job = ClaimsMerge(spark, os.path.join(scratch, "timed"))
+    query = job.run(source, once=False, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {(r.provider_npi, r.hcpcs_code, r.place_of_service, r.data_year): tuple(r[v] for v in TARGET_VALUES)
+           for r in job.target().collect()}
+    assert got == brute_apply({}, brute_net(rows))
