@@ -115,8 +115,8 @@ def approx_fact_medians(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def cost_volume_quadrants(star: DataFrame, medians: DataFrame) -> DataFrame:
     """Each provider-procedure point labelled high or low volume and cost against the medians."""
     points = star.groupBy("provider_npi", "hcpcs_code", "specialty").agg(total_services(), total_payment())
-    med_services = medians.select("median_services").scalar()
-    med_payment = medians.select("median_avg_payment").scalar()
+    # Both medians come from one global aggregate (exactly one row), fetched in a single job.
+    med_services, med_payment = medians.select("median_services", "median_avg_payment").first()
     avg = ratio(F.col("total_payment"), F.col("total_services"))
     volume = F.when(F.col("total_services") > med_services, "High").otherwise("Low")
     cost = F.when(F.col("avg_cost_per_claim") > med_payment, "high").otherwise("low")
