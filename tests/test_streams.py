@@ -172,3 +172,19 @@ def test_merge_stream_on_a_timed_trigger(spark, scratch):
     got = {(r.provider_npi, r.hcpcs_code, r.place_of_service, r.data_year): tuple(r[v] for v in TARGET_VALUES)
            for r in job.target().collect()}
     assert got == brute_apply({}, brute_net(rows))
+
+
+def test_landing_stream_on_a_timed_trigger_then_on_demand(spark, scratch):
+    rows = _payer_rows(5)
+    source = os.path.join(scratch, "landing")
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    _landing(spark, rows[:25], PAYER_CLAIMS_SCHEMA, source, "p1")
+    query = landing_stream(spark, source, sink, ckpt, once=False, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _landing(spark, rows[25:], PAYER_CLAIMS_SCHEMA, source, "p2")
+    landing_stream(spark, source, sink, ckpt, once=True)
+    got = sorted(tuple(r) for r in spark.read.schema(PAYER_CLAIMS_SCHEMA).parquet(sink).collect())
+    assert got == sorted(rows)
