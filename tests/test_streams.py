@@ -188,3 +188,25 @@ def test_landing_stream_on_a_timed_trigger_then_on_demand(spark, scratch):
     landing_stream(spark, source, sink, ckpt, once=True)
     got = sorted(tuple(r) for r in spark.read.schema(PAYER_CLAIMS_SCHEMA).parquet(sink).collect())
     assert got == sorted(rows)
+
+
+def test_upsert_stream_on_a_timed_trigger_then_on_demand(spark, scratch):
+    rows = _payer_rows(6)
+    source = os.path.join(scratch, "landing")
+    _landing(spark, rows[:20], PAYER_CLAIMS_SCHEMA, source, "p1")
+    job = PayerClaimsUpsert(spark, os.path.join(scratch, "upsert"))
+    query = job.run(source, once=False, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _landing(spark, rows[20:], PAYER_CLAIMS_SCHEMA, source, "p2")
+    job.run(source, once=True)
+    got = {r.claim_id: tuple(r) for r in job.target().collect()}
+    want = {}
+    for r in sorted(rows, key=lambda r: r[10]):
+        if r[0] not in want:
+            want[r[0]] = list(r)
+        else:
+            want[r[0]][7], want[r[0]][8], want[r[0]][10] = r[7], r[8], r[10]
+    assert got == {k: tuple(v) for k, v in want.items()}
