@@ -191,6 +191,20 @@ def dim_date(spark: SparkSession, start: dt.date = DATE_START, end: dt.date = DA
     return spine.select("date_day", *[c.alias(name) for name, c in calendar_columns(F.col("date_day")).items()])
 
 
+def dim_date_for_years(fact: DataFrame) -> DataFrame:
+    """One row per day of every calendar year from the fact's first to its last ``data_year``.
+
+    The bounds come from a one-row aggregate that is exploded into days, so the plan stays
+    lazy and the spine's size follows the data (366 rows per year at most). No rows when the
+    fact has no year.
+    """
+    bounds = fact.agg(F.min("data_year").alias("lo"), F.max("data_year").alias("hi")).where(F.col("lo").isNotNull())
+    first = F.make_date(F.col("lo").cast("int"), F.lit(1), F.lit(1))
+    last = F.make_date(F.col("hi").cast("int"), F.lit(12), F.lit(31))
+    spine = bounds.select(F.explode(F.sequence(first, last)).alias("date_day"))
+    return spine.select("date_day", *[c.alias(name) for name, c in calendar_columns(F.col("date_day")).items()])
+
+
 # Fact ---------------------------------------------------------------------------------
 
 _EXTENDED = {

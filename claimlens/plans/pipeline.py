@@ -153,6 +153,14 @@ def build_fct_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build_and_write(spark, data_dir, "fct_claims")
 
 
+def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day spine with calendar and fiscal attributes over the years the claims cover."""
+    from claimlens.plans.models import dim_date_for_years
+    from claimlens.plans.published import published_marts
+
+    return dim_date_for_years(published_marts(spark, data_dir).fct_claims)
+
+
 def export_marts_job(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """Extract the published marts of ``data_dir`` for a dashboard, the fact limited to ``year``."""
     from claimlens.plans.published import published_marts

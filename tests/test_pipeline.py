@@ -82,3 +82,17 @@ def test_csv_release_loads_into_raw_tables(spark, scratch):
     assert providers["1000000000"].rndrng_prvdr_last_org_name == "First"
     assert all(r.rndrng_prvdr_gndr is None for r in providers.values())
     assert store.read("procedures").first().hcpcs_desc == "Injection, first"
+
+
+def test_date_dimension_follows_the_fact_years(spark):
+    import datetime as dt
+
+    from claimlens.plans.models import dim_date, dim_date_for_years
+
+    fact = spark.createDataFrame([(2021,), (2023,), (None,), (2023,)], "data_year int")
+    got = dim_date_for_years(fact)
+    want = dim_date(spark, dt.date(2021, 1, 1), dt.date(2023, 12, 31))
+    assert got.schema == want.schema
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert got.count() == 365 + 365 + 365
+    assert dim_date_for_years(spark.createDataFrame([(None,)], "data_year int")).count() == 0
