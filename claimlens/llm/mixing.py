@@ -83,7 +83,7 @@ def _order(doc_id: Column, use: Column) -> Column:
     return F.xxhash64(doc_id, use.cast("int")) / F.lit(2.0**64) + 0.5
 
 
-def schedule(rows: DataFrame, weights: DataFrame, block_tokens: int = 1_000_000, cell: int = 20_000) -> DataFrame:
+def schedule(rows: DataFrame, weights: DataFrame, block_tokens: int = 1_000_000, cell: int = 2_000) -> DataFrame:
     """Every use of every row of ``rows`` (doc_id, source, tokens) with its block and place there.
 
     A source's documents run through in a random order as often as its budget lasts; the last

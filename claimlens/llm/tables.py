@@ -25,6 +25,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df``, a written table of ids or the like, marked for broadcast if it has few enough rows.
+
+    Joined with documents, a small table then leaves their texts where they are; a larger one is
+    joined by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def text_key(text: Column) -> Column:
     """Identity of a text: equal for equal texts (128 bits), NULL for NULL."""
     return F.unhex(F.md5(text.cast("binary")))

@@ -14,7 +14,7 @@ from claimlens.llm.language import UNKNOWN, identify, learn
 from claimlens.llm.mixing import mix
 from claimlens.llm.near_duplicates import near_duplicates
 from claimlens.llm.sharding import sharded
-from claimlens.llm.tables import column_name, text_key, written
+from claimlens.llm.tables import column_name, sent_if_small, text_key, written
 from claimlens.sources.tables import read_table
 
 # A text whose leading language has less than this part of what is known of it has no language.
@@ -33,9 +33,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near duplicates, that with the smallest id."""
-    found = near_duplicates(docs.select("doc_id", "text"))
+    found = written(near_duplicates(docs.select("doc_id", "text")), "near-duplicates")
     counted = found.groupBy("doc_id", "text_key", "kept").agg(F.count("*").alias("n")).where("not kept or n > 1")
-    counted = written(counted, "duplicate-rows")
+    counted = sent_if_small(written(counted, "duplicate-rows"))
     key = F.coalesce(text_key(docs["text"]), F.lit(b""))
     same = docs["doc_id"].eqNullSafe(counted["doc_id"]) & (key == counted["text_key"])
     single = docs.join(counted, same, "left_anti")
@@ -49,7 +49,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any passage of the ``benchmark`` table."""
     found = find_passages(docs.select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
-    hit = written(found.where("contaminated").select("doc_id", "text_hash").distinct(), "contaminated-rows")
+    hit = sent_if_small(written(found.where("contaminated").select("doc_id", "text_hash").distinct(), "contaminated-rows"))
     return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]) & (F.xxhash64(docs["text"]) == hit["text_hash"]), "left_anti")
 
 
