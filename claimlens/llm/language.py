@@ -138,7 +138,8 @@ def learn(
 def identify(spark: SparkSession, model: LanguageFilter, text: Column) -> Column:
     """A struct (lang, score) for each text.
 
-    ``score`` is the winner's part of what all languages contain of the text, from 0 to 1. A
+    ``score`` is the winner's part of what the languages contain of the text, from 0 to 1, apart
+    from n-grams that all of them have. A
     text that is NULL or has no letter is ``und`` with score 0; so is every text if the filter
     knows no language. A text too short for an n-gram, or with none known, gets the commonest
     language with score 0. Of languages with equal counts the first by name wins.
@@ -149,6 +150,7 @@ def identify(spark: SparkSession, model: LanguageFilter, text: Column) -> Column
     def best(column: pa.Array) -> pa.Array:
         model = shared.value
         winners, scores = [], []
+        everything = np.packbits(np.arange(8 * model.masks.shape[1]) < len(model.languages), bitorder="little")
         for _, _, data, offsets in chunks(column):
             grams, inside, at = _ngrams(data, offsets)
             masks = None
@@ -156,6 +158,8 @@ def identify(spark: SparkSession, model: LanguageFilter, text: Column) -> Column
                 found = model.masks[slots]
                 masks = found if masks is None else masks & found
             masks[~inside] = 0
+            if len(model.languages) > 1:  # what all languages contain tells nothing
+                masks[(masks == everything).all(1)] = 0
             n = np.maximum(1, np.add.reduceat(inside, at, dtype=np.int64))
             hits = np.stack([np.add.reduceat(masks[:, i // 8] >> (i % 8) & 1, at, dtype=np.int64) for i in range(len(model.languages))], 1)
             part = np.maximum(0, (hits / n[:, None] - model.chance) / (1 - np.minimum(model.chance, 0.999)))
