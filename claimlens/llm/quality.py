@@ -83,16 +83,13 @@ def _interpolated(counts: DataFrame, below: DataFrame | None, order: int) -> Dat
     context, shorter = F.shiftright("code", BITS), F.col("code").bitwiseAND(SYMBOLS ** (order - 1) - 1)
     contexts = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(discount).alias("saved"))
     own = counts.withColumn("context", context).join(contexts, "context").select("code", ((F.col("n") - discount) / F.col("total")).alias("own"))
-    if below is None:
-        saved = contexts.select("saved", "total").first()
-        return own.select("code", (F.col("own") + saved.saved / saved.total / SYMBOLS).alias("p"))
     # All continuations of a seen context, also those not seen after it.
     next_symbols = F.explode(F.sequence(F.lit(0), F.lit(SYMBOLS - 1)))
     every = contexts.select("context", (F.col("saved") / F.col("total")).alias("back"), next_symbols.alias("symbol")).select(
         (F.col("context") * SYMBOLS + F.col("symbol")).alias("code"), "back"
     )
-    lower = below.withColumnRenamed("code", "shorter")
-    joined = every.join(own, "code", "left").withColumn("shorter", shorter).join(lower, "shorter", "left")
+    joined = every.join(own, "code", "left").withColumn("shorter", shorter)
+    joined = joined.join(below.withColumnRenamed("code", "shorter"), "shorter", "left") if below else joined.withColumn("p", F.lit(1.0 / SYMBOLS))
     return joined.select("code", (F.coalesce("own", F.lit(0.0)) + F.col("back") * F.coalesce("p", F.lit(1.0 / SYMBOLS))).alias("p"))
 
 
