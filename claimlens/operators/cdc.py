@@ -147,24 +147,27 @@ def upsert_latest(
     key: str,
     mutable: Sequence[str],
     order: str,
+    first: str,
 ) -> DataFrame:
     """Insert new keys; for known keys update only ``mutable`` columns from the latest row.
 
-    Per key, fixed columns come from the earliest arrival (the target's row when it has
-    one), mutable ones from the row with the greatest ``order``. Exact copies are
-    interchangeable, so a replayed batch changes nothing.
+    Per key, fixed columns come from the row with the smallest ``order``, mutable ones from the
+    row with the greatest. The target keeps the smallest ``order`` seen in its column ``first``,
+    so the result does not depend on how rows are split into batches. Exact copies are
+    interchangeable, and a replayed batch changes nothing.
     """
     cols = target.columns
-    fixed = [c for c in cols if c != key and c not in mutable]
+    fixed = [c for c in cols if c not in (key, first) and c not in mutable]
     touched = batch.select(key).distinct()
     known = target.join(touched, key, "left_semi")
-    arrivals = known.select(*cols, F.lit(0).alias("_src")).unionByName(batch.select(*cols, F.lit(1).alias("_src")))
+    arrivals = known.unionByName(batch.withColumn(first, F.col(order)).select(*cols))
     merged = arrivals.groupBy(key).agg(
-        F.min_by(F.struct(*fixed), F.struct("_src", order)).alias("_fixed"),
-        F.max_by(F.struct(*mutable), F.col(order)).alias("_mutable"),
+        F.min_by(F.struct(*fixed), F.struct(first, *fixed)).alias("_fixed"),
+        F.max_by(F.struct(*mutable), F.struct(order, *mutable)).alias("_mutable"),
+        F.min(first).alias(first),
     )
     updated = merged.select(
-        key, *[F.col("_fixed")[c].alias(c) for c in fixed], *[F.col("_mutable")[c].alias(c) for c in mutable]
+        key, first, *[F.col("_fixed")[c].alias(c) for c in fixed], *[F.col("_mutable")[c].alias(c) for c in mutable]
     )
     untouched = target.join(touched, key, "left_anti")
     return untouched.unionByName(updated.select(*cols))

@@ -82,21 +82,23 @@ def raw_procedures(lines: DataFrame, run_date: dt.date = RUN_DATE) -> DataFrame:
     return _stamp(picked, run_date).select(*PROCEDURE_TEXT_COLUMNS, "load_date", "data_year")
 
 
-def first_lines(lines: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` lines in file order (a trial load's chunk cap).
+def first_lines(lines: DataFrame, limit: int, cell_lines: int = 65_536) -> DataFrame:
+    """The first ``limit`` lines in file order (a trial load's chunk cap); all if there are fewer.
 
-    Lines are numbered densely within a file (the header is line 1), so the cut needs only
-    per-file counts: files before the cut file are kept whole, the cut file up to the
-    remaining allowance. No global sort and no single-task top-k of a million rows.
+    Lines are counted, whatever their numbers: ranges of ``cell_lines`` line numbers are counted
+    first, ranges before the cut are kept whole, and only the range with the cut is put in
+    order. No global sort and no single-task top-k of a million rows.
     """
-    files = lines.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("_file_rows"), F.min("file_line").alias("_first_line")
-    )
-    earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("_allowance", F.lit(limit) - F.coalesce(F.sum("_file_rows").over(earlier), F.lit(0)))
-    kept = lines.join(files.where(F.col("_allowance") > 0), "source_file")
-    kept = kept.where(F.col("file_line") - F.col("_first_line") < F.col("_allowance"))
-    return kept.drop("_file_rows", "_first_line", "_allowance")
+    cell = F.floor(F.col("file_line") / cell_lines)
+    cells = lines.groupBy("source_file", cell.alias("_cell")).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("source_file", "_cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn("_allowance", F.lit(limit) - F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    begun = lines.withColumn("_cell", cell).join(cells.where(F.col("_allowance") > 0), ["source_file", "_cell"])
+    whole = begun.where(F.col("_rows") <= F.col("_allowance"))
+    in_order = Window.partitionBy("source_file", "_cell").orderBy("file_line")
+    cut = begun.where(F.col("_rows") > F.col("_allowance")).withColumn("_place", F.row_number().over(in_order))
+    cut = cut.where(F.col("_place") <= F.col("_allowance")).drop("_place")
+    return whole.unionByName(cut).select(*lines.columns)
 
 
 def bad_numeric_cells(lines: DataFrame) -> DataFrame:

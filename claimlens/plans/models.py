@@ -191,6 +191,15 @@ def dim_date(spark: SparkSession, start: dt.date = DATE_START, end: dt.date = DA
     return spine.select("date_day", *[c.alias(name) for name, c in calendar_columns(F.col("date_day")).items()])
 
 
+def dim_date_covering(fact: DataFrame, start: dt.date = DATE_START, end: dt.date = DATE_END) -> DataFrame:
+    """One row per day from ``start`` to ``end``, widened to all calendar years of ``fact``."""
+    bounds = fact.agg(F.min("data_year").cast("int").alias("lo"), F.max("data_year").cast("int").alias("hi"))
+    first = F.least(F.lit(start), F.make_date("lo", F.lit(1), F.lit(1)))
+    last = F.greatest(F.lit(end), F.make_date("hi", F.lit(12), F.lit(31)))
+    spine = bounds.select(F.explode(F.sequence(first, last)).alias("date_day"))
+    return spine.select("date_day", *[c.alias(name) for name, c in calendar_columns(F.col("date_day")).items()])
+
+
 def dim_date_for_years(fact: DataFrame) -> DataFrame:
     """One row per day of every calendar year from the fact's first to its last ``data_year``.
 
@@ -397,7 +406,7 @@ def marts_from_raw(
         dim_providers=providers,
         dim_procedures=dim_procedures(spr, loaded_at),
         dim_geography=dim_geography(narrow),
-        dim_date=dim_date(spark),
+        dim_date=dim_date_covering(sc),
         fct_claims=measures.join(latest_state(narrow), "provider_npi", "left").select(*FACT_COLUMNS),
         claim_measures=measures,
     )

@@ -260,9 +260,9 @@ def distinct_providers_by_region(star: DataFrame) -> DataFrame:
 
 
 def claim_count_by_year(fact: DataFrame) -> DataFrame:
-    """Claim rows (provider, procedure and year aggregates) per year."""
+    """Claim rows (provider, procedure and year aggregates) per year; the fact's key is unique."""
     return fact.groupBy(F.col("data_year").cast("int").alias("data_year")).agg(
-        F.count_distinct("claim_key").cast("bigint").alias("claim_count")
+        F.count("claim_key").cast("bigint").alias("claim_count")
     )
 
 

@@ -8,6 +8,8 @@ header name, never by position, so extra columns are ignored and missing ones ar
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,9 +55,32 @@ def select_with_drift(
     return df.select(*cols, *extra), missing
 
 
-def read_flat_file(spark: SparkSession, path: str, release_year: int | None = None) -> DataFrame:
+def _read_by_name(spark: SparkSession, path: str, quoted_newlines: bool) -> DataFrame:
+    """All CSV files of ``path``, each with the columns that its own header names."""
+    files = [unquote(f) for f in sorted(spark.read.text(path).inputFiles())]
+    parts = []
+    for file in files or [path]:
+        reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+        part = normalize_headers(reader.option("multiLine", quoted_newlines).csv(file))
+        parts.append(
+            part.select(
+                "*",
+                F.col("_metadata.file_name").alias("source_file"),
+                F.col("_metadata.file_block_start").alias("_split_start"),
+                F.monotonically_increasing_id().alias("_row_order"),
+            )
+        )
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def read_flat_file(
+    spark: SparkSession, path: str, release_year: int | None = None, quoted_newlines: bool = False
+) -> DataFrame:
     """Read one or more release CSV files as text lines in file order.
 
+    Files may order their columns differently or lack some, which are then NULL. Set
+    ``quoted_newlines`` for files with line ends inside quoted cells; those files are not split.
+
     Adds ``source_file`` (file name), ``file_line`` (record number in the file, the header
     being line 1) and, when given, ``release_year``. Record numbers are computed without
     a single-task pass: each input split is counted, the few split counts are summed in
@@ -63,20 +88,7 @@ def read_flat_file(spark: SparkSession, path: str, release_year: int | None = No
     where they depend only on the file split and the position in it, so the two scans
     below (split counts and rows) agree without copying the input anywhere.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", False)
-        .csv(path)
-    )
-    raw = normalize_headers(raw)
-    tagged = raw.select(
-        "*",
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        F.monotonically_increasing_id().alias("_row_order"),
-    )
+    tagged = _read_by_name(spark, path, quoted_newlines)
     splits = tagged.groupBy("source_file", "_split_start").agg(
         F.count(F.lit(1)).alias("_split_rows"), F.min("_row_order").alias("_split_first")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from claimlens.operators.cdc import upsert_latest
 from claimlens.sources.schemas import PAYER_CLAIMS_SCHEMA
@@ -31,6 +32,11 @@ def landing_stream(
     return query
 
 
+# The stored target also keeps when each claim was first loaded.
+FIRST = "first_loaded_at"
+STATE_SCHEMA = StructType([*PAYER_CLAIMS_SCHEMA.fields, StructField(FIRST, PAYER_CLAIMS_SCHEMA["loaded_at"].dataType)])
+
+
 class PayerClaimsUpsert:
     """Keeps a staging table of payer claims current: insert new claims, update known ones."""
 
@@ -41,8 +47,8 @@ class PayerClaimsUpsert:
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        prev = versions.read_before(self.spark, self.target_root, batch_id, PAYER_CLAIMS_SCHEMA)
-        new = upsert_latest(prev, batch.select(*PAYER_CLAIMS_SCHEMA.fieldNames()), "claim_id", MUTABLE, "loaded_at")
+        prev = versions.read_before(self.spark, self.target_root, batch_id, STATE_SCHEMA)
+        new = upsert_latest(prev, batch.select(*PAYER_CLAIMS_SCHEMA.fieldNames()), "claim_id", MUTABLE, "loaded_at", FIRST)
         versions.write_batch(new, self.target_root, batch_id)
 
     def run(self, source_path: str, once: bool = True, every: str = "60 minutes"):
@@ -60,7 +66,7 @@ class PayerClaimsUpsert:
         return query
 
     def target(self) -> DataFrame:
-        return versions.read_latest(self.spark, self.target_root, PAYER_CLAIMS_SCHEMA)
+        return versions.read_latest(self.spark, self.target_root, STATE_SCHEMA).drop(FIRST)
 
 
 def payer_claims_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
