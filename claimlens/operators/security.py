@@ -33,52 +33,49 @@ def normalize_grants(grants: DataFrame, value_col: str) -> DataFrame:
     )
 
 
-def _matches(value: Column) -> Column:
-    return (F.col("grant_value") == ALL) | (F.lower(value) == F.col("grant_value"))
+def user_filters(*grant_lists: DataFrame) -> DataFrame:
+    """One row per user of any normalized grant list: ``grants_0``, ``grants_1``, ... with the
+    user's values in each list, NULL for a list the user is not in."""
+    filters = None
+    for i, grants in enumerate(grant_lists):
+        own = grants.groupBy("user_principal_name").agg(F.collect_set("grant_value").alias(f"grants_{i}"))
+        filters = own if filters is None else filters.join(own, "user_principal_name", "full")
+    return filters
 
 
-def permitted_values(grants: DataFrame, values: DataFrame, value_col: str) -> DataFrame:
-    """``(user, value)`` pairs a normalized grant list allows, for the values present.
+def _allows(granted: Column, value: Column) -> Column:
+    """Whether a user's values in a list (NULL: not filtered by it) let ``value`` through."""
+    matched = F.array_contains(granted, F.lit(ALL)) | F.array_contains(granted, F.lower(value))
+    return granted.isNull() | F.coalesce(matched, F.lit(False))
 
-    ``values`` holds the distinct values of the filtered column (NULL included), a small
-    aggregate of the fact, so the OR-condition join is between two small tables.
-    """
-    pairs = grants.join(F.broadcast(values), _matches(F.col(value_col)))
-    return pairs.select("user_principal_name", value_col).distinct()
 
+def visible_cells(cells: DataFrame, dims: Sequence[str], grant_lists: Sequence[DataFrame]) -> DataFrame:
+    """Per user, the rows of ``cells`` that the user may see.
 
-def with_default_all(grants: DataFrame, users: DataFrame) -> DataFrame:
-    """Give users absent from ``grants`` an ``all`` grant (used for combined filters)."""
-    missing = users.join(grants.select("user_principal_name").distinct(), "user_principal_name", "left_anti")
-    return grants.unionByName(missing.select("user_principal_name", F.lit(ALL).alias("grant_value")))
+    ``cells`` is a small aggregate of the fact by ``dims`` (and maybe more columns);
+    ``grant_lists[i]`` is the normalized grant list filtering ``dims[i]``. A user of several
+    lists sees the intersection, a user of one only that list's filter.
+    """
+    allowed = F.lit(True)
+    for i, dim in enumerate(dims):
+        allowed = allowed & _allows(F.col(f"grants_{i}"), F.col(dim))
+    seen = user_filters(*grant_lists).join(F.broadcast(cells), allowed)
+    return seen.select("user_principal_name", *cells.columns)
 
 
-def visible_cells(
-    cells: DataFrame,
-    dims: Sequence[str],
-    grant_lists: Sequence[DataFrame],
-    users: DataFrame | None = None,
-) -> DataFrame:
-    """Per user, the cells (one row per value combination of ``dims``) the user may see.
+def visible_rows(rows: DataFrame, user: str, dims: Sequence[str], grant_lists: Sequence[DataFrame]) -> DataFrame:
+    """The rows one user may see, as a filter that any report can run on.
 
-    ``grant_lists[i]`` is the normalized grant list filtering ``dims[i]``. With ``users``,
-    users absent from a list are not filtered by it (combined filters); without, the
-    users are those of the single list and absence means nothing is visible.
+    The user's grants enter as one scalar subquery per list, so ``rows`` is neither joined nor
+    shuffled. A user in none of the lists sees nothing.
     """
-    allowed = None
+    listed, allowed = F.lit(False), F.lit(True)
     for dim, grants in zip(dims, grant_lists):
-        if users is not None:
-            grants = with_default_all(grants, users)
-        values = cells.select(dim).distinct()
-        permitted = permitted_values(grants, values, dim)
-        allowed = permitted if allowed is None else allowed.join(permitted, "user_principal_name")
-    cond = None
-    for dim in dims:
-        term = F.col(f"c.{dim}").eqNullSafe(F.col(f"a.{dim}"))
-        cond = term if cond is None else cond & term
-    joined = allowed.alias("a").join(F.broadcast(cells.alias("c")), cond)
-    other = [c for c in cells.columns if c not in dims]
-    return joined.select("a.user_principal_name", *[F.col(f"c.{d}") for d in dims], *[F.col(f"c.{c}") for c in other])
+        own = grants.where(F.col("user_principal_name") == F.lower(F.trim(F.lit(user))))
+        values = own.agg(F.collect_set("grant_value").alias("v")).select(F.when(F.size("v") > 0, F.col("v"))).scalar()
+        listed = listed | values.isNotNull()
+        allowed = allowed & _allows(values, F.col(dim))
+    return rows.where(listed & allowed)
 
 
 def all_users(*grant_lists: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.calendar import calendar_columns, ntz, year_start
@@ -138,6 +138,30 @@ def dim_providers(stg: DataFrame, loaded_at: dt.datetime = RUN_TIMESTAMP) -> Dat
     )
 
 
+TRACKED = ["specialty", "city", "state_abbr", "zip5"]
+
+
+def provider_history(stg: DataFrame) -> DataFrame:
+    """Provider dimension with history: one row per NPI and span of years with equal attributes.
+
+    A new version starts where specialty or location differ from the NPI's previous year, case
+    and surrounding spaces aside; years without a row neither start nor end one.
+    """
+    years = Window.partitionBy("provider_npi").orderBy("data_year")
+    values = F.struct(*[F.lower(F.trim(c)).alias(c) for c in TRACKED])
+    compared = stg.select("provider_npi", "data_year", *TRACKED, values.alias("_now"))
+    starts = compared.withColumn("_before", F.lag("_now").over(years)).where(~F.col("_now").eqNullSafe(F.col("_before")))
+    following = F.lead("data_year").over(years)
+    return starts.select(
+        "provider_npi",
+        F.row_number().over(years).alias("version"),
+        F.col("data_year").cast("int").alias("valid_from_year"),
+        (following - 1).cast("int").alias("valid_to_year"),
+        following.isNull().alias("is_current"),
+        *TRACKED,
+    )
+
+
 def dim_procedures(stg: DataFrame, loaded_at: dt.datetime = RUN_TIMESTAMP) -> DataFrame:
     """One row per procedure code from its latest data year, with level and category."""
     latest = latest_per_key(stg.drop("_source_load_date", "_loaded_at"), ["hcpcs_code"], ["data_year"])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.plans import ingest, quality_reports as qr
-from claimlens.plans.models import RUN_TIMESTAMP, Marts, build_marts, marts_from_raw
+from claimlens.plans.models import RUN_TIMESTAMP, Marts, build_marts, marts_from_raw, provider_history
 from claimlens.sources.raw_store import RawStore
 
 log = logging.getLogger(__name__)
@@ -149,6 +149,14 @@ def build_dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build_and_write(spark, data_dir, "dim_geography")
 
 
+def build_provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the provider dimension with history and return it."""
+    from claimlens.session import run_folder
+
+    history = provider_history(build_marts(spark, data_dir).stg_providers)
+    return write_mart(history, run_folder(spark, "marts"), "provider_history")
+
+
 def build_fct_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build_and_write(spark, data_dir, "fct_claims")
 

@@ -272,10 +272,26 @@ def avg_cost_by_procedure(fact: DataFrame) -> DataFrame:
     return per.select("hcpcs_code", "total_payment", "total_services", avg_cost_per_claim())
 
 
+def provider_cost_index(star: DataFrame) -> DataFrame:
+    """Each provider's payment against what the same services cost at average prices.
+
+    The price of a procedure is its payment per service over all providers in a year. An index
+    above one means dearer than the average for the same mix of services.
+    """
+    rows = star.where(F.col(PAYMENT).isNotNull() & F.col("total_services").isNotNull())
+    code = ["hcpcs_code", "data_year"]
+    prices = rows.groupBy(*code).agg(total_payment("_paid"), total_services("_units")).where(F.col("_units") != 0)
+    priced = rows.join(prices.select(*code, ratio(F.col("_paid"), F.col("_units")).alias("_price")), code)
+    per = priced.groupBy("provider_npi", "specialty").agg(
+        total_payment(), F.sum(F.col("total_services").cast("double") * F.col("_price")).alias("expected_payment")
+    )
+    return per.select("*", ratio(F.col("total_payment"), F.col("expected_payment")).alias("cost_index"))
+
+
 def kpi_cards(star: DataFrame, year: int) -> DataFrame:
     """Headline cards: year-to-date payment, growth over the prior year, distinct providers."""
     y = F.col("data_year")
-    cards = star.agg(
+    cards = star.where(y.isin(year - 1, year)).agg(
         F.sum(F.when(y == year, F.col(PAYMENT))).cast("decimal(38,2)").alias("ytd_payment"),
         F.sum(F.when(y == year - 1, F.col(PAYMENT))).cast("decimal(38,2)").alias("prior_payment"),
         F.count_distinct(F.when(y == year, F.col("provider_npi"))).cast("bigint").alias("total_providers"),
@@ -532,3 +548,7 @@ def claims_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_share_in_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's share of payment within the default slicer selection (adds up to one)."""
     return provider_share(_marts(spark, data_dir).star(), DEFAULT_SLICERS, scope="selected")
+
+
+def provider_cost_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return provider_cost_index(_marts(spark, data_dir).star())

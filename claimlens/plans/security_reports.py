@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimlens.operators.security import all_users, normalize_grants, visible_cells
+from claimlens.functions.numeric import ratio
+from claimlens.operators.security import all_users, normalize_grants, visible_cells, visible_rows
 from claimlens.plans.published import published_marts
-from claimlens.plans.reports import PAYMENT, growth_ratio
+from claimlens.plans.reports import PAYMENT, avg_cost_per_claim, growth_ratio, total_payment, total_providers, total_services
 from claimlens.sources.schemas import ENTITY_GRANTS_SCHEMA, REGION_GRANTS_SCHEMA
 from claimlens.sources.tables import read_table
 
@@ -36,7 +37,7 @@ def rls_combined(star: DataFrame, region_grants: DataFrame, entity_grants: DataF
     regions = normalize_grants(region_grants, "allowed_region")
     entities = normalize_grants(entity_grants, "allowed_entity_type")
     dims = ["census_region", "entity_type"]
-    return visible_cells(_cells(star, dims), dims, [regions, entities], users=all_users(regions, entities))
+    return visible_cells(_cells(star, dims), dims, [regions, entities])
 
 
 def user_kpi_cards(star: DataFrame, region_grants: DataFrame, entity_grants: DataFrame, year: int) -> DataFrame:
@@ -55,7 +56,7 @@ def user_kpi_cards(star: DataFrame, region_grants: DataFrame, entity_grants: Dat
         F.sum(F.when(y == year - 1, F.col(PAYMENT))).alias("prior"),
         F.count_distinct(F.when(y == year, F.col("provider_npi"))).alias("providers"),
     )
-    seen = visible_cells(cells, dims, [regions, entities], users=users)
+    seen = visible_cells(cells, dims, [regions, entities])
     per_user = seen.groupBy("user_principal_name").agg(
         F.sum("ytd").cast("decimal(38,2)").alias("ytd_payment"),
         F.sum("prior").cast("decimal(38,2)").alias("prior_payment"),
@@ -71,6 +72,49 @@ def user_kpi_cards(star: DataFrame, region_grants: DataFrame, entity_grants: Dat
     )
 
 
+def star_for_user(star: DataFrame, user: str, region_grants: DataFrame, entity_grants: DataFrame) -> DataFrame:
+    """The star rows one user may see; every report of the star runs on the result."""
+    lists = [normalize_grants(region_grants, "allowed_region"), normalize_grants(entity_grants, "allowed_entity_type")]
+    return visible_rows(star, user, ["census_region", "entity_type"], lists)
+
+
+def user_report_pack(star: DataFrame, region_grants: DataFrame, entity_grants: DataFrame, n: int = 10) -> DataFrame:
+    """State page and provider ranking of every user, over the rows that user may see.
+
+    The star is aggregated once per state and once per provider, not once per user. A provider
+    lies in one (region, entity type) cell, so a user's leading providers are among the ``n``
+    leading ones of each visible cell, and provider counts of cells add up.
+    """
+    lists = [normalize_grants(region_grants, "allowed_region"), normalize_grants(entity_grants, "allowed_entity_type")]
+    dims, user = ["census_region", "entity_type"], "user_principal_name"
+    measures = [F.sum(c).cast("decimal(38,2)").alias(c) for c in ("total_payment", "total_services")]
+
+    cells = star.groupBy(*dims, "state_abbr").agg(total_payment(), total_services(), total_providers())
+    seen = visible_cells(cells, dims, lists)
+    states = seen.where(F.col("state_abbr").isNotNull()).groupBy(user, F.col("state_abbr").alias("item")).agg(
+        *measures, F.sum("total_providers").alias("total_providers")
+    )
+    states = states.select(
+        "*", F.lit("state").alias("report"), F.lit(None).cast("int").alias("rank"),
+        F.sum("total_payment").over(Window.partitionBy(user)).alias("divisor"),
+    )
+
+    order = [F.desc_nulls_last("total_payment"), F.asc("item")]
+    providers = star.groupBy(*dims, F.col("provider_npi").alias("item")).agg(total_payment(), total_services())
+    leaders = providers.withColumn("rank", F.row_number().over(Window.partitionBy(*dims).orderBy(*order)))
+    leaders = visible_cells(leaders.where(F.col("rank") <= n), dims, lists)
+    leaders = leaders.withColumn("rank", F.row_number().over(Window.partitionBy(user).orderBy(*order)))
+    visible = seen.groupBy(user).agg(F.sum("total_payment").alias("divisor"))
+    leaders = leaders.where(F.col("rank") <= n).join(visible, user).select(
+        user, "item", "total_payment", "total_services", F.lit(1).cast("bigint").alias("total_providers"),
+        F.lit("provider").alias("report"), "rank", "divisor",
+    )
+    return states.unionByName(leaders).select(
+        user, "report", "item", "rank", "total_providers", "total_payment", "total_services", avg_cost_per_claim(),
+        ratio(F.col("total_payment"), F.col("divisor")).alias("payment_share"),
+    )
+
+
 def _grants(spark: SparkSession, data_dir: str):
     return (
         read_table(spark, data_dir, "region_grants", REGION_GRANTS_SCHEMA),
@@ -96,3 +140,8 @@ def rls_combined_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_kpi_cards_report(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     regions, entities = _grants(spark, data_dir)
     return user_kpi_cards(published_marts(spark, data_dir).star(), regions, entities, year)
+
+
+def user_report_pack_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    regions, entities = _grants(spark, data_dir)
+    return user_report_pack(published_marts(spark, data_dir).star(), regions, entities)
