@@ -89,7 +89,7 @@ def test_quality_model_is_a_distribution_and_rejects_noise(spark, docs):
 
 
 def test_class_scores_match_plain_counts(spark, docs):
-    found = class_lm.score(docs.withColumn("learn", F.coalesce(F.col("doc_id") % 3 != 0, F.lit(True))), "learn").collect()
+    found = class_lm.score(docs.withColumn("learn", F.coalesce(F.col("doc_id") % 3 != 0, F.lit(True))), "learn", bucket_words=50).collect()
     texts = [(r.doc_id, re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower()) + [None]) for r in docs.collect()]
     counts = Counter(w for i, t in texts if i is None or i % 3 for w in t)
     n = sum(counts.values())
