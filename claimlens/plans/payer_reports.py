@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.operators.growth import period_growth
 from claimlens.plans.pipeline import write_mart
 from claimlens.plans.published import published_marts
 from claimlens.session import run_folder
+from claimlens.sources.tables import read_table
 from claimlens.streaming.payer_claims import payer_claims_upsert_stream
 
 
@@ -41,6 +42,47 @@ def monthly_payment_growth(fact: DataFrame) -> DataFrame:
     )
 
 
+def payment_runout(versions: DataFrame) -> DataFrame:
+    """How claims and payments of each service month build up as later versions are loaded.
+
+    ``versions`` holds every loaded version of every claim. ``lag_months`` counts calendar months
+    from the service month; what was loaded even earlier counts at lag 0. Claims are dated by
+    their first loaded version and left out if that has no service date.
+
+    Each claim becomes the changes it makes, by month of loading. Only their sums, one row for
+    each service month and lag, are then carried forward.
+    """
+    loaded = F.trunc("loaded_at", "month")
+    monthly = versions.where("loaded_at is not null").groupBy("claim_id", loaded.alias("loaded_month")).agg(
+        F.max_by("paid_amount", "loaded_at").alias("paid"), F.min_by("service_date", "loaded_at").alias("service_date")
+    )
+    claim = Window.partitionBy("claim_id").orderBy("loaded_month")
+    before = F.lag("paid").over(claim)
+    changes = monthly.select(
+        F.trunc(F.first("service_date").over(claim), "month").alias("service_month"),
+        "loaded_month",
+        (F.row_number().over(claim) == 1).cast("int").alias("claims"),
+        (F.coalesce("paid", F.lit(0)) - F.coalesce(before, F.lit(0))).alias("paid"),
+        (F.col("paid").isNotNull().cast("int") - before.isNotNull().cast("int")).alias("amounts"),
+    ).where("service_month is not null")
+
+    def months_since(month):
+        return F.months_between(month, "service_month").cast("int")
+
+    lag = F.greatest(F.lit(0), months_since("loaded_month")).alias("lag_months")
+    sums = changes.groupBy("service_month", lag).agg(*(F.sum(c).alias(c) for c in ("claims", "paid", "amounts")))
+    last = versions.agg(F.trunc(F.max("loaded_at"), "month")).scalar()
+    months = sums.select("service_month").distinct().withColumn("lags", months_since(last)).where("lags >= 0")
+    every = months.select("service_month", F.explode(F.sequence(F.lit(0), "lags")).alias("lag_months"))
+    so_far = Window.partitionBy("service_month").orderBy("lag_months")
+    return every.join(sums, ["service_month", "lag_months"], "left").select(
+        "service_month",
+        "lag_months",
+        F.sum("claims").over(so_far).alias("claims_to_date"),
+        F.when(F.sum("amounts").over(so_far) > 0, F.sum("paid").over(so_far)).cast("decimal(38,2)").alias("paid_to_date"),
+    ).where("claims_to_date > 0")
+
+
 def build_payer_monthly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the payer claims up to date, write the monthly mart and return it."""
     claims = payer_claims_upsert_stream(spark, data_dir)
@@ -50,3 +92,7 @@ def build_payer_monthly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_payment_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_payment_growth(build_payer_monthly_fact(spark, data_dir))
+
+
+def payment_runout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_runout(read_table(spark, data_dir, "payer_claims"))

@@ -71,19 +71,19 @@ def write_star(spark: SparkSession, built: Marts, root: str, reuse: bool = False
     The per-release provider pick feeds two dimensions, so it is written once (as
     ``_stg_providers``) and both read it. Independent dimensions are written together; the
     fact and the star are then built from the written tables, so no shared chain is
-    computed twice. With ``reuse``, tables already complete in ``root`` are read, not
+    computed twice. Fact and star are partitioned by year, so a report over some years reads
+    only their files. With ``reuse``, tables already complete in ``root`` are read, not
     rebuilt.
     """
     from claimlens.session import run_jobs
 
-    tables: dict[str, DataFrame] = {}
-
-    def publish(name: str, make) -> DataFrame:
-        path = f"{root}/{name}"
+    def publish(name: str, make, by_year: bool = False) -> DataFrame:
+        path, made = f"{root}/{name}", make()
         if not (reuse and _complete(spark, path)):
-            with_descriptions(make(), name).write.mode("overwrite").parquet(path)
-        tables[name] = spark.read.parquet(path)
-        return tables[name]
+            # Static overwriting also for partitions: only then Spark marks the table complete.
+            writer = with_descriptions(made, name).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            (writer.partitionBy("data_year") if by_year else writer).parquet(path)
+        return spark.read.parquet(path).select(*made.columns)
 
     stg_providers, procedures, dates = run_jobs(
         lambda: publish("_stg_providers", lambda: built.stg_providers),
@@ -99,8 +99,9 @@ def write_star(spark: SparkSession, built: Marts, root: str, reuse: bool = False
         lambda: claim_measures(built.stg_claims)
         .join(providers.select("provider_npi", "state_abbr"), "provider_npi", "left")
         .select(*FACT_COLUMNS),
+        by_year=True,
     )
-    star = publish("claims_star", lambda: claims_star(fact, providers, procedures, geography, dates))
+    star = publish("claims_star", lambda: claims_star(fact, providers, procedures, geography, dates), by_year=True)
     marts = PublishedMarts(
         stg_claims=built.stg_claims,
         stg_providers=stg_providers,

@@ -198,3 +198,18 @@ def test_period_growth_does_not_skip_missing_periods(spark):
     df = spark.createDataFrame(rows, "state string, year int, pay decimal(38,2)")
     got = {(r.state, r.year): r.growth for r in period_growth(df, "year", "pay", by=["state"]).collect()}
     assert got == {("TX", 2020): None, ("TX", 2021): 0.5, ("TX", 2023): None, (None, 2021): None, (None, 2022): None}
+
+
+def test_payment_runout_carries_each_month_forward(spark):
+    from claimlens.plans.payer_reports import payment_runout
+
+    rows = [  # claim, service date, paid, loaded at; made up for this test
+        ("a", "2023-01-15", None, "2023-01-20"), ("a", "2023-02-01", 10, "2023-03-02"), ("a", "2023-02-01", 10, "2023-03-02"),
+        ("b", "2023-01-31", 5, "2022-12-31"), ("b", "2023-01-31", -2, "2023-03-31"),
+        ("c", None, 7, "2023-01-01"), ("c", "2023-01-01", 7, "2023-04-30"), ("d", "2023-04-01", None, "2023-04-02"), ("e", "2023-05-01", 1, "2023-04-02"),
+    ]
+    versions = spark.createDataFrame(rows, "claim_id string, service_date string, paid_amount int, loaded_at string").selectExpr(
+        "claim_id", "date(service_date) service_date", "cast(paid_amount as decimal(12,2)) paid_amount", "cast(loaded_at as timestamp_ntz) loaded_at"
+    )
+    found = sorted((str(r[0]), *r[1:3], r[3] and int(r[3])) for r in payment_runout(versions).collect())
+    assert found == [("2023-01-01", 0, 2, 5), ("2023-01-01", 1, 2, 5), ("2023-01-01", 2, 2, 8), ("2023-01-01", 3, 2, 8), ("2023-04-01", 0, 1, None)]
