@@ -3,7 +3,9 @@
 A text is the sequence of its runs of five words; a run that repeats is labelled with its
 occurrence. Each of several hash functions picks the two runs with the smallest values and keeps
 them in text order, so that two texts agree on a pick if they share runs in the same order.
-Texts that agree on one are compared by aligning their runs within a band.
+Texts that agree on one are compared by aligning their runs within a band. Where many texts agree
+on a pick, each is first compared with one of them; texts still apart are then searched for
+every similar pair by their rarest runs.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from claimlens.sources.tables import read_table
 
 RUN = 5
 SKETCHES = 10
+# A run in more texts than this tells too little about a text to compare it with all others that have it.
+CROWDED = 50
 _ODD = mix(np.arange(1, 2 * SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -116,6 +120,90 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return common / (total - common)
 
 
+def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
+    """``a`` and ``b`` of the pairs (a, b, a_words, b_words) whose words are similar enough."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = ([np.frombuffer(x, np.uint16) for x in batch.column(i).to_pylist()] for i in (2, 3))
+            keep = pa.array([aligned_similarity(x, y, similarity) >= similarity for x, y in zip(a, b)], pa.bool_())
+            yield batch.select(["a", "b"]).filter(keep)
+
+    return pairs.select("a", "b", "a_words", "b_words").mapInArrow(verify, "a binary, b binary")
+
+
+def _runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row (id, place, run) for each run of the texts (id, words)."""
+    for batch in batches:
+        words = [np.frombuffer(x, np.uint16) for x in batch.column(1).to_pylist()]
+        first = np.concatenate([[0], np.cumsum([len(x) for x in words])]).astype(np.int64)
+        runs, at = _runs(np.concatenate([*words, np.zeros(0, np.uint16)]).astype(np.uint64), first)
+        ids = np.repeat(batch.column(0).to_numpy(), np.diff(at))
+        place = np.arange(len(runs)) - np.repeat(at[:-1], np.diff(at))
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(place.astype(np.int32)), pa.array(runs.view(np.int64))], ["id", "place", "run"])
+
+
+def _sharing(keys: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (i, j) of different parts that share a run and may have similar lengths.
+
+    ``keys`` has (run, id, part, least, most), the last two being the range of lengths. One side
+    of each pair lies outside the part that most often has the run, so the members of one large
+    part are never paired with each other.
+    """
+    parts = keys.groupBy("run", "part").agg(F.count("*").alias("n")).groupBy("run")
+    parts = parts.agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1").select("run", "main")
+    outside = keys.join(parts, "run").where("part != main").select("run", *[F.col(c).alias(f"o_{c}") for c in ("id", "part", "least", "most")])
+    near = (F.col("most") >= similarity * F.col("o_least")) & (F.col("o_most") >= similarity * F.col("least"))
+    return outside.join(keys, "run").where((F.col("part") != F.col("o_part")) & near).select(F.least("id", "o_id").alias("i"), F.greatest("id", "o_id").alias("j")).distinct()
+
+
+def _apart(grouped: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
+    """Candidates for similar texts that agree on a pick but are in different components.
+
+    Returns (a, b, a_words, b_words), ``a`` and ``b`` being the components. Similar texts share
+    one of their rarest runs, of which each needs only as many as it may have unmatched, and one
+    more. Texts that share a run of few texts are paired. Those that share only crowded runs are
+    as similar as their lengths allow, so of all texts with the same crowded runs in the same
+    order the shortest stands for the others: whatever resembles one of them resembles it.
+    """
+    picked = grouped.where("picks is not null").select("text_key", "component", F.explode("picks").alias("pick"))
+    divided = picked.groupBy("pick").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("pick")
+    apart = written(picked.join(divided, "pick", "left_semi").select("text_key").distinct(), "texts-apart")
+    chosen = grouped.join(apart, "text_key", "left_semi").select(F.col("text_key").alias("key"), F.col("doc_id").alias("first_id"), "component")
+    texts = sketched.join(chosen, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["text_key"])
+    texts = written(texts.select(F.monotonically_increasing_id().alias("id"), "component", F.xxhash64("component").alias("part"), "runs", "words"), "words-apart")
+
+    runs = texts.select("id", "words").mapInArrow(_runs_of, "id long, place int, run long")
+    counts = written(runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1"), "shared-runs")
+    shared = runs.join(counts, "run").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "run", "place"))).alias("shared"))
+    unmatched = F.col("runs") - F.ceil(similarity * F.col("runs") - 1e-9)
+    needed = F.greatest(F.lit(0), unmatched + 1 - (F.col("runs") - F.size("shared"))).cast("int")  # runs of no other text come first
+    crowded = lambda x: x["n"] > CROWDED
+    in_order = F.array_sort(F.transform(F.filter("shared", crowded), lambda x: F.struct(x["place"], x["run"])))
+    rarest = shared.join(texts.drop("words", "component"), "id").withColumn("rarest", F.slice("shared", F.lit(1), needed)).where("size(rarest) > 0")
+    rarest = rarest.select(
+        "id", "part", "runs", F.filter("rarest", lambda x: ~crowded(x))["run"].alias("rare"), F.filter("rarest", crowded)["run"].alias("common"),
+        F.xxhash64(in_order["run"]).alias("kind"),
+    )
+    rarest = written(rarest, "rarest-runs")
+    pairs = _sharing(rarest.select(F.explode("rare").alias("run"), "id", "part", F.col("runs").alias("least"), F.col("runs").alias("most")), similarity)
+
+    alike = rarest.where("size(common) > 0")
+    kinds = alike.groupBy("kind").agg(
+        F.min(F.struct("runs", "id", "part")).alias("shortest"), F.max("runs").alias("most"), F.max_by("common", F.size("common")).alias("common"),
+        F.when(F.min("part") == F.max("part"), F.min("part")).otherwise(F.col("kind")).alias("part"),
+    )
+    kinds = written(kinds, "kinds")
+    near = _sharing(kinds.select(F.explode("common").alias("run"), F.col("kind").alias("id"), "part", F.col("shortest.runs").alias("least"), "most"), similarity)
+    near = near.union(near.select("j", "i")).union(kinds.select("kind", "kind")).toDF("kind", "other")
+    near = near.join(kinds.select(F.col("kind").alias("other"), "shortest"), "other")
+    fits = F.least("runs", "shortest.runs") >= similarity * F.greatest("runs", "shortest.runs")
+    pairs = pairs.union(alike.join(near, "kind").where((F.col("part") != F.col("shortest.part")) & fits).select("id", "shortest.id"))
+    pairs = written(pairs.distinct(), "pairs-apart")
+    side = lambda i, s: texts.select(F.col("id").alias(i), F.col("component").alias(s), F.col("words").alias(f"{s}_words"))
+    return pairs.join(side("i", "a"), "i").join(side("j", "b"), "j")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): (doc_id, text_key, class_id, kept).
 
@@ -125,9 +213,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     id and text are kept or dropped together. Texts without words equal only their own copies.
 
     Copies take part once. Of the texts that agree on a pick, each is compared with one of them,
-    a different one for every pick and for every two neighbouring picks: a text has at most
-    ``2 * SKETCHES`` comparisons however many resemble it, and texts that share only a passage
-    are told apart by the second kind. Similar texts miss each other in all picks about once in
+    a different one for every pick and for every two neighbouring picks. That links most texts
+    with few comparisons, but not those whose common picks lie in a passage that unlike texts
+    share too; ``_apart`` finds these. Similar texts miss each other in all picks about once in
     ten thousand times.
     """
     text = F.col("text").cast("string")
@@ -162,16 +250,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         words = side(s)
         both = both.join(words, (both[s] == words[s]) & both[f"{s}_id"].eqNullSafe(words[f"{s}_id"])).drop(words[s]).drop(words[f"{s}_id"])
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = ([np.frombuffer(x, np.uint16) for x in batch.column(i).to_pylist()] for i in (2, 3))
-            keep = pa.array([aligned_similarity(x, y, similarity) >= similarity for x, y in zip(a, b)], pa.bool_())
-            yield batch.select(["a", "b"]).filter(keep)
-
-    links = both.select("a", "b", "a_words", "b_words").mapInArrow(verify, "a binary, b binary")
-    found = components(links).withColumnsRenamed({"node": "text_key"})
-    grouped = texts.select("text_key", "doc_id").join(found, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
+    found = components(_similar(both, similarity)).withColumnsRenamed({"node": "text_key"})
+    grouped = texts.join(found, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
     grouped = written(grouped, "grouped-texts")
+    more = written(_similar(_apart(grouped, sketched, similarity), similarity), "late-links")
+    if not more.isEmpty():
+        joined = components(more).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+        grouped = grouped.join(joined, "component", "left").withColumn("component", F.coalesce("joined", "component"))
     smallest = written(grouped.groupBy("component").agg(F.min("doc_id").alias("class_id")), "classes")
     classes = written(grouped.join(smallest, "component").select("text_key", "class_id"), "text-classes")
     return sketched.select("doc_id", "text_key").join(classes, "text_key").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))

@@ -40,6 +40,26 @@ def test_near_duplicates(spark, docs):
     assert near_duplicates.near_duplicates(docs.select("doc_id", "text").where("false")).count() == 0
 
 
+@pytest.mark.parametrize("passage", [160, 174])
+def test_near_duplicates_beside_a_common_passage(spark, passage):
+    # Made-up texts of 200 words: all share a passage, and each pair also half of the rest.
+    shared, rows = _text(500, passage), []
+    for i in range(150):
+        rest = _text(1000 + i, 200 - passage).split()
+        half = len(rest) // 2
+        rows += [(2 * i, f"{shared} {' '.join(rest)}"), (2 * i + 1, f"{shared} {' '.join(rest[:half])} {_text(3000 + i, len(rest) - half)}")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(300)}
+
+
+def test_near_duplicates_that_share_only_common_runs(spark):
+    # Made-up texts: the shortest of them resembles all others, which are too long for each other.
+    shared = _text(500, 170)
+    rows = [(i, f"{shared} {_text(1000 + i, 34)}") for i in range(99)] + [(99, shared)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0}
+
+
 def test_alignment_needs_the_same_order():
     words = np.random.default_rng(0).integers(0, 60_000, 200).astype(np.uint16)
     assert near_duplicates.aligned_similarity(words, words, 0.8) == 1
