@@ -13,6 +13,7 @@ import os
 import struct
 import unicodedata
 from functools import lru_cache
+from itertools import accumulate
 from operator import sub
 
 import numpy as np
@@ -26,7 +27,7 @@ from claimlens.llm.tables import new_folder
 from claimlens.sources.tables import read_table
 
 WORD_END = "</w>"
-# Words, and pieces between white space, that a worker remembers before it starts again.
+# Beginnings of words, and pieces between white space, that a worker remembers before it starts again.
 REMEMBERED = 400_000
 # Neither composition nor a token reaches across this white space.
 _PIECES = regex.compile(r"[^\x20\x09-\x0D]*[\x20\x09-\x0D]*")
@@ -64,7 +65,7 @@ class PrefixCounter:
         self.low: dict[str, str] = {}
         self.parts: dict[str, tuple[str, str, int] | None] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.known_words: dict[str, list[int]] = {}
+        self.known_prefixes: dict[str, tuple[str, int, int, bytes]] = {}
         self.known_pieces: dict[str, bytes] = {}
 
     def merge(self, symbols: list[str]) -> tuple[list[str], tuple[str, str, int] | None]:
@@ -124,44 +125,54 @@ class PrefixCounter:
 
     def _word(self, word: str) -> list[int]:
         """Tokens of each prefix of a word, character by character; the word is lower-cased."""
-        found = self.known_words.get(word)
+        plain = word.isascii() and word.isprintable()
+        data = word if plain else "".join([self.letters[b] for b in word.encode("utf-8", "replace")])
+        known = self.known_prefixes
+        found = known.get(data)
         if found is not None:
-            return found
-        if word.isascii() and word.isprintable():
-            data, ends = word, range(1, len(word) + 1)
-        else:
-            data = "".join([self.letters[b] for b in word.encode("utf-8", "replace")])
-            ends = set(np.cumsum([len(c.encode("utf-8", "replace")) for c in word]).tolist())
-        # By place in the word: the last token that merging gives up to there, and how many they are.
-        last, count, out = [""], [0], []
-        vocab, pairs, longest = self.vocab, self.pairs, self.longest
-        for end in range(1, len(data) + 1):
-            whole, inner = end not in ends, None
-            for start in range(end - longest if end > longest else 0, end):
-                token = data[start:end]
-                left = last[start]
-                if inner is None and token in vocab:
-                    apart = pairs.get((left, token))
-                    if apart if apart is not None else self._apart(left, token):
-                        inner, number = token, count[start] + 1
-                        if whole:
-                            break
-                if not whole:
-                    token += WORD_END
-                    if token in vocab:
-                        apart = pairs.get((left, token))
-                        if apart if apart is not None else self._apart(left, token):
-                            out.append(count[start] + 1)
-                            whole = True
-                            if inner is not None:
-                                break
-            last.append(inner)
-            count.append(number)
-        if len(self.known_words) >= REMEMBERED:
-            self.known_words.clear()
-        self.known_words[word] = out
+            return list(found[3])
+        if len(known) >= REMEMBERED:
+            known.clear()
+        whole = range(1, len(word) + 1) if plain else {*accumulate(len(c.encode("utf-8", "replace")) for c in word)}
+        at = min(len(data) - 1, self.longest)  # words share their beginnings
+        while at and data[:at] not in known:
+            at -= 1
+        path = [("", 0, 0, b""), *[known[data[:i]] for i in range(1, at + 1)]]
+        out = list(path[-1][3])
+        for end in range(at + 1, len(data) + 1):
+            last, count, closed = self._extend(data, end, path, end in whole)
+            if closed:
+                out.append(closed)
+            path.append((last, count, closed, bytes(out) if end <= self.longest else b""))
+            if end <= self.longest:
+                known[data[:end]] = path[-1]
         return out
 
+    def _extend(self, data: str, end: int, path: list[tuple[str, int, int, bytes]], whole: bool) -> tuple[str, int, int]:
+        """What ``path`` has for all shorter prefixes, for the one up to ``end``.
+
+        That is the last token and the number of tokens if the word goes on, and the number if it
+        ends here; 0 for the latter within a character.
+        """
+        vocab, pairs, last, count, closed = self.vocab, self.pairs, None, 0, 0
+        for start in range(end - self.longest if end > self.longest else 0, end):
+            token, left = data[start:end], path[start]
+            if last is None and token in vocab:
+                apart = pairs.get((left[0], token))
+                if apart if apart is not None else self._apart(left[0], token):
+                    last, count = token, left[1] + 1
+                    if closed or not whole:
+                        break
+            if whole and not closed:
+                token += WORD_END
+                if token in vocab:
+                    apart = pairs.get((left[0], token))
+                    if apart if apart is not None else self._apart(left[0], token):
+                        closed = left[1] + 1
+                        if last is not None:
+                            break
+        return last, count, closed
+
     def _words(self, text: str) -> list[tuple[int, str]]:
         """Place and text of each word of a composed, lower-cased text."""
         if text.isascii():
@@ -207,6 +218,9 @@ class PrefixCounter:
     def _piece(self, piece: str) -> bytes:
         """Change of the token count with each code point of a piece between white space."""
         counts, base, at = [], 0, 0
+        if not self.special.search(piece):
+            counts = self._plain(piece)
+            return struct.pack(f"<{len(counts)}h", *map(sub, counts, [0, *counts]))
         for m in self.special.finditer(piece):
             start, end = m.span()
             inside = self._plain(piece[at : end - 1])  # until it is complete, a special token is text
