@@ -14,7 +14,7 @@ are grouped into batches, and the target is never scanned row by row on the driv
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,6 +77,7 @@ def fold_changes(
     values: Sequence[str] = TARGET_VALUES,
     stamp_col: str = "stream_processed_at",
     now: Column | None = None,
+    settle: Callable[[DataFrame], DataFrame] = lambda states: states,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply ``net`` (several commits) to ``target``; returns ``(new_target, states)``.
 
@@ -84,6 +85,8 @@ def fold_changes(
     present after that commit (``present_after``) and before it (``present_before``), and
     the row values after (``v_after``) and before (``v_before``) as structs. It lets a
     caller refresh figures after every commit. Only keys touched by ``net`` are rewritten.
+    ``settle`` (a checkpoint, say) is applied to the states before the target is
+    derived from them, so that a caller who writes both computes them once.
     """
     now = now if now is not None else F.localtimestamp()
     vals = F.struct(*[F.col(v) for v in values])
@@ -123,6 +126,7 @@ def fold_changes(
         F.col("v_before").isNotNull().alias("present_before"), F.col("v_after").isNotNull().alias("present_after"),
         "_from_change", "_init_stamp",
     )
+    states = settle(states)
     last = states.groupBy("_key").agg(
         F.max_by(F.struct("v_after", "_from_change", "_init_stamp"), F.col("commit_version")).alias("_last")
     )

@@ -46,7 +46,8 @@ def payment_runout(versions: DataFrame) -> DataFrame:
     """How claims and payments of each service month build up as later versions are loaded.
 
     ``versions`` holds every loaded version of every claim. ``lag_months`` counts calendar months
-    from the service month; what was loaded even earlier counts at lag 0. Claims are dated by
+    from the service month, and each has a row, also before the first claim is loaded; what was
+    loaded even earlier counts at lag 0. Claims are dated by
     their first loaded version and left out if that has no service date.
 
     Each claim becomes the changes it makes, by month of loading. Only their sums, one row for
@@ -78,9 +79,9 @@ def payment_runout(versions: DataFrame) -> DataFrame:
     return every.join(sums, ["service_month", "lag_months"], "left").select(
         "service_month",
         "lag_months",
-        F.sum("claims").over(so_far).alias("claims_to_date"),
+        F.coalesce(F.sum("claims").over(so_far), F.lit(0)).alias("claims_to_date"),
         F.when(F.sum("amounts").over(so_far) > 0, F.sum("paid").over(so_far)).cast("decimal(38,2)").alias("paid_to_date"),
-    ).where("claims_to_date > 0")
+    )
 
 
 def build_payer_monthly_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,5 +12,5 @@ seen AS (
     WHERE loaded_at < service_month + to_months(lag_months + 1)
     GROUP BY ALL
 )
-SELECT service_month, lag_months, count(*) AS claims_to_date, CAST(sum(paid) AS DECIMAL(38,2)) AS paid_to_date
-FROM seen GROUP BY ALL
+SELECT service_month, lag_months, count(claim_id) AS claims_to_date, CAST(sum(paid) AS DECIMAL(38,2)) AS paid_to_date
+FROM lags LEFT JOIN seen USING (service_month, lag_months) GROUP BY ALL

@@ -1,9 +1,9 @@
 """Incremental merge of the claims change feed into a keyed staging table.
 
 The change table is read as a stream with an explicit schema. Every micro-batch reduces its
-commits to net changes, folds them into the previous target version in commit order and
-writes a new version; it also refreshes the live per-year figures after every applied
-commit. Progress is checkpointed, so a restart resumes after the last committed batch and a
+commits to net changes, folds them in commit order into those buckets of the target that
+their keys fall into and writes these again; it also refreshes the live per-year figures after
+every applied commit. Progress is checkpointed, so a restart resumes after the last committed batch and a
 replayed batch rewrites identical output. With ``once=True`` the stream processes what is
 available and stops (on demand); otherwise it triggers hourly. No batch runs without input.
 """
@@ -26,6 +26,7 @@ from claimlens.operators.cdc import TARGET_KEY, fold_changes, net_changes
 from claimlens.sources.schemas import CLAIM_CHANGES_SCHEMA
 from claimlens.sources.tables import stream_source_path, table_path
 from claimlens.streaming import versions
+from claimlens.streaming.buckets import BucketedTable
 
 TARGET_SCHEMA = StructType.fromJson(
     {
@@ -43,6 +44,8 @@ TARGET_SCHEMA = StructType.fromJson(
     }
 )
 
+FACT_KEY = ["provider_npi", "hcpcs_code", "data_year"]
+
 LIVE_SCHEMA = StructType(
     [
         StructField("commit_version", LongType()),
@@ -115,26 +118,30 @@ def live_view(figures: DataFrame) -> DataFrame:
 class ClaimsMerge:
     """The merge job's folders: target versions, live figures and the stream checkpoint."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.target_root = f"{self.root}/target"
+        # All places of service of a provider, procedure and year share a bucket.
+        self.table = BucketedTable(spark, f"{self.root}/target", TARGET_SCHEMA, FACT_KEY, buckets)
         self.live_root = f"{self.root}/live"
         self.checkpoint = f"{self.root}/_checkpoint"
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` body: fold the batch's commits and write target and live figures."""
-        spark = self.spark
-        prev = versions.read_before(spark, self.target_root, batch_id, TARGET_SCHEMA)
-        net = net_changes(batch)
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> list[int]:
+        """``foreachBatch`` body: fold the batch's commits and write target and live figures.
+
+        Returns the buckets that were written.
+        """
+        net = net_changes(batch).checkpoint()
+        touched = self.table.touched(net)
+        prev = self.table.read(batch_id, touched)
         # Rows written by this batch are stamped with the latest commit time it applies: the
         # same on a replay, so a replayed batch rewrites identical rows.
         stamp = batch.agg(F.max("_commit_timestamp")).first()[0]
-        new_target, states = fold_changes(prev, net, now=ntz(stamp) if stamp is not None else None)
-        states = states.checkpoint()  # cut lineage; the same states feed both outputs
-        versions.write_batch(new_target, self.target_root, batch_id)
-        live = figures_after_commits(year_figures(prev), states)
-        versions.write_batch(live, self.live_root, batch_id)
+        now = ntz(stamp) if stamp is not None else None
+        new_rows, states = fold_changes(prev, net, now=now, settle=lambda s: s.checkpoint())
+        self.table.write(new_rows, batch_id, touched)
+        versions.write_batch(figures_after_commits(self._figures(batch_id), states), self.live_root, batch_id)
+        return touched
 
     def run(self, source_path: str, once: bool = True, every: str = "60 minutes"):
         """Start the stream; with ``once`` process what is available and stop, else trigger ``every``.
@@ -151,21 +158,20 @@ class ClaimsMerge:
         return query
 
     def target(self) -> DataFrame:
-        return versions.read_latest(self.spark, self.target_root, TARGET_SCHEMA)
+        return self.table.read()
+
+    def _figures(self, before: int | None = None) -> DataFrame:
+        """Raw figures of each year after the last commit (of the batches before ``before``)."""
+        done = [b for b in versions.complete_batches(self.spark, self.live_root) if before is None or b < before]
+        if not done:
+            return self.spark.createDataFrame([], LIVE_SCHEMA)
+        figures = self.spark.read.schema(LIVE_SCHEMA).parquet(*[versions.batch_path(self.live_root, b) for b in done])
+        values = F.struct(*[c for c in LIVE_SCHEMA.fieldNames() if c != "data_year"])
+        return figures.groupBy("data_year").agg(F.max_by(values, "commit_version").alias("f")).select("data_year", "f.*")
 
     def live(self) -> DataFrame:
         """Latest figures per year across all batches."""
-        from claimlens.streaming.versions import complete_batches
-
-        done = complete_batches(self.spark, self.live_root)
-        if not done:
-            return live_view(self.spark.createDataFrame([], LIVE_SCHEMA))
-        paths = [versions.batch_path(self.live_root, b) for b in done]
-        all_figs = self.spark.read.schema(LIVE_SCHEMA).parquet(*paths)
-        latest = all_figs.groupBy("data_year").agg(
-            F.max_by(F.struct(*[c for c in LIVE_SCHEMA.fieldNames() if c != "data_year"]), "commit_version").alias("f")
-        )
-        return live_view(latest.select("data_year", "f.*"))
+        return live_view(self._figures())
 
 
 def claim_changes_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:

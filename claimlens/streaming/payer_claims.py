@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 from claimlens.operators.cdc import upsert_latest
 from claimlens.sources.schemas import PAYER_CLAIMS_SCHEMA
 from claimlens.sources.tables import stream_source_path, table_path
-from claimlens.streaming import versions
+from claimlens.streaming.buckets import BucketedTable
 
 MUTABLE = ["claim_status", "paid_amount", "loaded_at"]
 
@@ -40,16 +40,18 @@ STATE_SCHEMA = StructType([*PAYER_CLAIMS_SCHEMA.fields, StructField(FIRST, PAYER
 class PayerClaimsUpsert:
     """Keeps a staging table of payer claims current: insert new claims, update known ones."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.target_root = f"{self.root}/target"
+        self.table = BucketedTable(spark, f"{self.root}/target", STATE_SCHEMA, ["claim_id"], buckets)
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        prev = versions.read_before(self.spark, self.target_root, batch_id, STATE_SCHEMA)
+        """``foreachBatch`` body: rewrite the buckets that the batch's claims fall into."""
+        touched = self.table.touched(batch)
+        prev = self.table.read(batch_id, touched)
         new = upsert_latest(prev, batch.select(*PAYER_CLAIMS_SCHEMA.fieldNames()), "claim_id", MUTABLE, "loaded_at", FIRST)
-        versions.write_batch(new, self.target_root, batch_id)
+        self.table.write(new, batch_id, touched)
 
     def run(self, source_path: str, once: bool = True, every: str = "60 minutes"):
         """Start the stream; with ``once`` process what is available and stop, else trigger ``every``.
@@ -66,7 +68,7 @@ class PayerClaimsUpsert:
         return query
 
     def target(self) -> DataFrame:
-        return versions.read_latest(self.spark, self.target_root, STATE_SCHEMA).drop(FIRST)
+        return self.table.read().drop(FIRST)
 
 
 def payer_claims_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Batch-versioned outputs of ``foreachBatch`` merges on plain Parquet.
 
 A job cannot safely overwrite the Parquet it reads, and ``foreachBatch`` may replay a batch
-after a failure. So batch ``n`` reads the newest complete output of an earlier batch and
-writes its own ``batch=n`` folder in overwrite mode: a replay rewrites the same folder with
-the same content. Spark's ``_SUCCESS`` marker tells complete outputs from partial ones.
+after a failure. So batch ``n`` reads only complete outputs of earlier batches and writes its
+own ``batch=n`` folder in overwrite mode: a replay rewrites the same folder with the same
+content. Spark's ``_SUCCESS`` marker tells complete outputs from partial ones.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 _BATCH = re.compile(r"^batch=(\d+)$")
 
@@ -39,21 +38,5 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
-def read_before(spark: SparkSession, root: str, batch_id: int, schema: StructType) -> DataFrame:
-    """The newest complete output of a batch before ``batch_id`` (empty when none)."""
-    earlier = [b for b in complete_batches(spark, root) if b < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_path(root, earlier[-1]))
-
-
-def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The newest complete output (empty when none)."""
-    done = complete_batches(spark, root)
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_path(root, done[-1]))
-
-
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))

@@ -7,7 +7,6 @@ from decimal import Decimal
 
 from claimlens.operators.cdc import TARGET_VALUES
 from claimlens.sources.schemas import CLAIM_CHANGES_SCHEMA, PAYER_CLAIMS_SCHEMA
-from claimlens.streaming import versions
 from claimlens.streaming.claims_merge import ClaimsMerge, live_view, year_figures
 from claimlens.streaming.payer_claims import PayerClaimsUpsert, landing_stream
 from tests.test_cdc import brute_apply, brute_net, random_feed
@@ -44,9 +43,9 @@ def test_merge_stream_restart_and_replay(spark, scratch):
            for r in target.collect()}
     assert got == want
     # A third run with nothing new runs no batch.
-    before = versions.complete_batches(spark, job.target_root)
+    before = job.table.batches()
     job.run(source, once=True)
-    assert versions.complete_batches(spark, job.target_root) == before
+    assert job.table.batches() == before
     # Replaying the last batch rewrites the same content, stamps included.
     last = before[-1]
     first_rows = sorted((tuple(r) for r in job.target().collect()), key=repr)
@@ -210,3 +209,50 @@ def test_upsert_stream_on_a_timed_trigger_then_on_demand(spark, scratch):
         else:
             want[r[0]][7], want[r[0]][8], want[r[0]][10] = r[7], r[8], r[10]
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_fact_follows_every_commit(spark, scratch):
+    from claimlens.sources.schemas import CLAIM_CHANGES_SCHEMA as schema
+    from claimlens.streaming.claims_fact import ClaimsFact, target_measures
+    from claimlens.streaming.claims_merge import TARGET_SCHEMA
+
+    rows = random_feed(55, commits=6)
+    providers = spark.createDataFrame([(rows[0][0], "TX")], "provider_npi string, state_abbr string")
+    job = ClaimsFact(spark, os.path.join(scratch, "fact"), buckets=4)
+    states = []
+    for batch, commit in enumerate(sorted({r[16] for r in rows})):
+        job.apply_batch(spark.createDataFrame([r for r in rows if r[16] == commit], schema), batch)
+        state = brute_apply({}, brute_net([r for r in rows if r[16] <= commit]))
+        target = spark.createDataFrame([(*k, *v, None) for k, v in state.items()], TARGET_SCHEMA)
+        want = {tuple(r) for r in target_measures(target).collect()}
+        assert {tuple(r) for r in job.measures.read().collect()} == want
+        states.append(want)
+    assert any({r[0] for r in a} - {r[0] for r in b} for a, b in zip(states, states[1:]))  # a group vanished
+    assert any(r[5] < old[r[0]] for a, b in zip(states, states[1:]) for old in [{x[0]: x[5] or 0 for x in a}] for r in b if r[0] in old and r[5] is not None)
+    job.apply_batch(spark.createDataFrame([r for r in rows if r[16] == commit], schema), batch)  # a replay
+    assert {tuple(r) for r in job.measures.read().collect()} == want
+    assert {r.state_abbr for r in job.fact(providers).collect()} == {"TX", None}
+
+
+def test_a_batch_writes_only_the_buckets_of_its_keys(spark, scratch):
+    job = PayerClaimsUpsert(spark, os.path.join(scratch, "buckets"), buckets=16)
+    rows = _payer_rows(7)
+    job.apply_batch(spark.createDataFrame(rows, PAYER_CLAIMS_SCHEMA), 0)
+    job.apply_batch(spark.createDataFrame(rows[:1], PAYER_CLAIMS_SCHEMA), 1)
+    written = [f for f in os.listdir(os.path.join(scratch, "buckets", "target", "batch=1")) if f.startswith("bucket=")]
+    assert len(written) == 1 and job.target().count() == len({r[0] for r in rows})
+
+
+def test_key_register_adds_only_unseen_keys(spark, scratch):
+    from claimlens.streaming.key_register import LINE_SCHEMA, KeyRegister
+
+    lines = [("1", "Doe", "A1", "visit", 2020, "a.csv", 3), ("1", "DOE", "A1", None, 2020, "a.csv", 2), ("1 ", None, "a1", "x", 2021, "b.csv", 2),
+             ("2", "Roe", "A1", "late", 2021, "b.csv", 3)]
+    source = os.path.join(scratch, "lines")
+    job = KeyRegister(spark, os.path.join(scratch, "register"))
+    for year in (2020, 2021, 2021):  # the last file is delivered again
+        _landing(spark, [r for r in lines if r[4] == year], LINE_SCHEMA, source, f"p{year}")
+        job.run(source)
+    found = sorted(tuple(r) for r in job.register().collect())
+    assert found == [("procedure", "A1", None, 2020, "a.csv", 2), ("procedure", "a1", "x", 2021, "b.csv", 2), ("provider", "1", "DOE", 2020, "a.csv", 2),
+                     ("provider", "1 ", None, 2021, "b.csv", 2), ("provider", "2", "Roe", 2021, "b.csv", 3)]
