@@ -84,6 +84,73 @@ def payment_runout(versions: DataFrame) -> DataFrame:
     )
 
 
+def unpaid_claims_reserve(runout: DataFrame) -> DataFrame:
+    """What is still to be paid for each service month, judged by how earlier months built up.
+
+    ``runout`` is the result of :func:`payment_runout`. Each step from one lag to the next grows
+    by the same factor for all months; a month's payments are projected by the steps it has still
+    ahead. All tables here have a row for each month, or for each month and lag.
+    """
+    paid = F.coalesce("paid_to_date", F.lit(0))
+    built = runout.select("service_month", "lag_months", paid.alias("paid"))
+    month = Window.partitionBy("service_month").orderBy("lag_months")
+    steps = built.withColumn("next", F.lead("paid").over(month)).where("next is not null").groupBy("lag_months").agg(
+        F.coalesce(F.try_divide(F.sum("next").cast("double"), F.sum("paid").cast("double")), F.lit(1.0)).alias("step")
+    )
+    ahead = steps.select(F.col("lag_months").alias("age_months"), F.product("step").over(Window.orderBy(F.desc("lag_months"))).alias("factor"))
+    latest = built.groupBy("service_month").agg(F.max("lag_months").alias("age_months"), F.max_by("paid", "lag_months").alias("paid_to_date"))
+    growth = F.coalesce("factor", F.lit(1.0))
+    expected = F.col("paid_to_date").cast("double") * growth
+    return latest.join(ahead, "age_months", "left").select(
+        "service_month", "age_months", F.col("paid_to_date").cast("decimal(38,2)").alias("paid_to_date"), growth.alias("growth_factor"),
+        F.round(expected, 2).alias("expected_paid"), F.round(expected - F.col("paid_to_date").cast("double"), 2).alias("outstanding"),
+    )
+
+
+def provider_referrals(claims: DataFrame, within: int = 30) -> DataFrame:
+    """How many members go on from one provider to another within so many days.
+
+    ``claims`` holds one row per claim. Visits of one member, provider and day count once. A
+    visit meets only those of the same span of days and the next, so that a member with a long
+    history isn't paired with all of it.
+    """
+    visits = claims.where("provider_npi is not null and service_date is not null").select(
+        "member_id", "provider_npi", F.unix_date("service_date").alias("day")).distinct()
+    span = F.floor(F.col("day") / within)
+    earlier = visits.select("member_id", F.col("provider_npi").alias("from_npi"), F.col("day").alias("from_day"), F.explode(F.array(span, span + 1)).alias("span"))
+    later = visits.select("member_id", F.col("provider_npi").alias("to_npi"), F.col("day").alias("to_day"), span.alias("span"))
+    days = F.col("to_day") - F.col("from_day")
+    pairs = earlier.join(later, ["member_id", "span"]).where(days.between(1, within) & (F.col("from_npi") != F.col("to_npi")))
+    members = pairs.groupBy("from_npi", "to_npi", "member_id").agg(F.min(days).alias("days"))
+    return members.groupBy("from_npi", "to_npi").agg(F.count(F.lit(1)).alias("member_count"), F.avg("days").alias("mean_days"))
+
+
+def claim_outcomes(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """``claims`` with what keeps each from the monthly mart, or ``accepted``."""
+    known = providers.select("provider_npi", F.lit(True).alias("known"))
+    outcome = (
+        F.when(F.col("service_date").isNull(), "no_service_date")
+        .when(F.col("provider_npi").isNull(), "no_provider")
+        .when(~F.col("provider_npi").rlike("\\A[0-9]{10}\\z"), "malformed_provider")
+        .when(F.col("known").isNull(), "unknown_provider")
+        .otherwise("accepted")
+    )
+    return claims.join(known, "provider_npi", "left").select(*claims.columns, outcome.alias("outcome"))
+
+
+def build_payer_claims(claims: DataFrame, providers: DataFrame, root: str) -> DataFrame:
+    """Write accepted claims' monthly mart, the quarantined claims and the counts of outcomes below ``root``.
+
+    Every run judges all claims again, so one whose provider has become known leaves quarantine.
+    """
+    judged = write_mart(claim_outcomes(claims, providers), root, "payer_claim_outcomes")
+    accepted = judged.where("outcome = 'accepted'").drop("outcome")
+    write_mart(payer_monthly_fact(accepted, providers), root, "payer_monthly_fact")
+    write_mart(judged.where("outcome != 'accepted'"), root, "payer_claims_quarantine")
+    write_mart(judged.groupBy("outcome").agg(F.count(F.lit(1)).alias("claims")), root, "payer_outcome_counts")
+    return judged
+
+
 def build_payer_monthly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the payer claims up to date, write the monthly mart and return it."""
     claims = payer_claims_upsert_stream(spark, data_dir)
@@ -97,3 +164,18 @@ def monthly_payment_growth_report(spark: SparkSession, data_dir: str) -> DataFra
 
 def payment_runout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_runout(read_table(spark, data_dir, "payer_claims"))
+
+
+def unpaid_claims_reserve_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unpaid_claims_reserve(payment_runout_report(spark, data_dir))
+
+
+def provider_referrals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return provider_referrals(payer_claims_upsert_stream(spark, data_dir))
+
+
+def payer_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge newly landed claims, rebuild the payer marts and return each claim's outcome."""
+    claims = payer_claims_upsert_stream(spark, data_dir)
+    judged = build_payer_claims(claims, published_marts(spark, data_dir).dim_providers, run_folder(spark, "marts"))
+    return judged.select("claim_id", "outcome", "provider_npi", "service_date", "paid_amount")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from claimlens.operators.cdc import upsert_latest
 from claimlens.sources.schemas import PAYER_CLAIMS_SCHEMA
@@ -71,6 +72,60 @@ class PayerClaimsUpsert:
         return self.table.read().drop(FIRST)
 
 
+HOURS_SCHEMA = StructType([
+    StructField("claim_id", StringType()), StructField("run_hour", TimestampNTZType()), StructField("rows_landed", LongType()),
+    StructField("last", StructType([StructField("loaded_at", TimestampNTZType()), StructField("paid_amount", DecimalType(12, 2))])),
+])
+
+
+class MergeLog:
+    """Log of the hourly merge, kept as one row for each claim and hour in which it landed.
+
+    A row counts in its own hour however late it is read; the log is added up when it is asked for.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark = spark
+        self.table = BucketedTable(spark, f"{root.rstrip('/')}/hours", HOURS_SCHEMA, ["claim_id"], buckets)
+        self.checkpoint = f"{root.rstrip('/')}/_checkpoint"
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` body: add the batch's rows to the hours of their claims."""
+        touched = self.table.touched(batch)
+        new = batch.select(
+            "claim_id", F.date_trunc("hour", F.col("loaded_at")).cast("timestamp_ntz").alias("run_hour"), F.lit(1).cast("long").alias("rows_landed"),
+            F.struct("loaded_at", "paid_amount").alias("last"),
+        )
+        rows = self.table.read(batch_id, touched).unionByName(new).groupBy("claim_id", "run_hour")
+        self.table.write(rows.agg(F.sum("rows_landed").alias("rows_landed"), F.max("last").alias("last")), batch_id, touched)
+
+    def run(self, source_path: str) -> None:
+        """Read what has landed since the last run, then stop."""
+        stream = self.spark.readStream.schema(PAYER_CLAIMS_SCHEMA).parquet(stream_source_path(source_path))
+        writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", self.checkpoint)
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+    def log(self) -> DataFrame:
+        """Rows landed, claims inserted and updated, and the change of the total paid, by hour."""
+        claim = Window.partitionBy("claim_id").orderBy("run_hour")
+        paid = F.coalesce("last.paid_amount", F.lit(0))
+        first = (F.row_number().over(claim) == 1).cast("long")
+        change = paid - F.coalesce(F.lag(paid).over(claim), F.lit(0))
+        return self.table.read().select("run_hour", "rows_landed", first.alias("first"), change.alias("change")).groupBy("run_hour").agg(
+            F.sum("rows_landed").alias("rows_landed"), F.sum("first").alias("claims_inserted"),
+            (F.count(F.lit(1)) - F.sum("first")).alias("claims_updated"), F.sum("change").cast("decimal(38,2)").alias("paid_change"),
+        )
+
+
+def hourly_merge_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the log's stream over the landing table (on demand) and return the log."""
+    from claimlens.session import run_folder
+
+    job = MergeLog(spark, run_folder(spark, "merge_log"))
+    job.run(table_path(data_dir, "payer_claims"))
+    return job.log()
+
+
 def payer_claims_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the upsert stream over the landing table (on demand) and return the staging table."""
     from claimlens.session import run_folder
