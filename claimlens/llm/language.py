@@ -24,6 +24,10 @@ UNKNOWN = "und"
 # Odd multipliers, one for each lookup of an n-gram.
 HASHES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 RESULT = "lang string, score double"
+# Bytes of text that a task looks at together; n-grams take about thirty times that memory.
+SLICE = 1 << 20
+# N-gram counts that a task holds at most.
+MOST_HELD = 1_000_000
 
 
 @dataclass
@@ -57,6 +61,16 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return grams[: at[-1]], inside[: at[-1]], at[:-1]
 
 
+def _slices(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The given texts, or a single very long one slice by slice (n-grams at the cuts don't count)."""
+    if len(data) <= 2 * SLICE:
+        yield data, offsets
+        return
+    for at in range(0, len(data), SLICE):
+        part = data[at : at + SLICE]
+        yield part, np.array([0, len(part)])
+
+
 def _slots(grams: np.ndarray, size: int) -> list[np.ndarray]:
     shift = np.uint32(33 - int(size).bit_length())
     grams = grams ^ (grams >> np.uint32(15))
@@ -84,28 +98,32 @@ def learn(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, held = [], [], 0
 
-        def merged():
+        def merged() -> tuple[np.ndarray, np.ndarray]:
             key, at = np.unique(np.concatenate(keys), return_inverse=True)
             return key, np.bincount(at, np.concatenate(counts), len(key)).astype(np.int64)
 
+        def rows_of(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            gram, lang = (key & np.uint64(0xFFFFFFFF)).astype(np.int64), (key >> np.uint64(32)).astype(np.int32)
+            return pa.RecordBatch.from_arrays([pa.array(gram), pa.array(lang), pa.array(n)], ["gram", "lang", "n"])
+
         for batch in batches:
             langs = np.array([number[x] for x in batch.column(1).to_pylist()], np.uint64)
-            for row, to, data, offsets in chunks(batch.column(0)):
-                grams, inside, at = _ngrams(data, offsets)
-                code = np.repeat(langs[row:to] << np.uint64(32), np.diff([*at, len(grams)])) | grams
-                key, n = np.unique(code[inside], return_counts=True)
-                keys.append(key)
-                counts.append(n)
-                held += len(key)
-                if held > 4_000_000:
-                    key, n = merged()
-                    keys, counts, held = [key], [n], 0
+            for row, to, run, marks in chunks(batch.column(0), SLICE):
+                for data, offsets in _slices(run, marks):
+                    grams, inside, at = _ngrams(data, offsets)
+                    code = np.repeat(langs[row:to] << np.uint64(32), np.diff([*at, len(grams)])) | grams
+                    key, n = np.unique(code[inside], return_counts=True)
+                    keys.append(key)
+                    counts.append(n)
+                    held += len(key)
+                    if held > MOST_HELD:
+                        key, n = merged()
+                        keys, counts, held = [key], [n], len(key)
+                        if held > MOST_HELD // 2:  # Spark adds up what is sent on early
+                            yield rows_of(key, n)
+                            keys, counts, held = [], [], 0
         if keys:
-            key, n = merged()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((key & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array((key >> np.uint64(32)).astype(np.int32)), pa.array(n)],
-                ["gram", "lang", "n"],
-            )
+            yield rows_of(*merged())
 
     counts = written(rows.mapInArrow(count, "gram long, lang int, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n")), "language-ngrams")
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
@@ -151,17 +169,20 @@ def identify(spark: SparkSession, model: LanguageFilter, text: Column) -> Column
         model = shared.value
         winners, scores = [], []
         everything = np.packbits(np.arange(8 * model.masks.shape[1]) < len(model.languages), bitorder="little")
-        for _, _, data, offsets in chunks(column):
-            grams, inside, at = _ngrams(data, offsets)
-            masks = None
-            for slots in _slots(grams, len(model.masks)):
-                found = model.masks[slots]
-                masks = found if masks is None else masks & found
-            masks[~inside] = 0
-            if len(model.languages) > 1:  # what all languages contain tells nothing
-                masks[(masks == everything).all(1)] = 0
-            n = np.maximum(1, np.add.reduceat(inside, at, dtype=np.int64))
-            hits = np.stack([np.add.reduceat(masks[:, i // 8] >> (i % 8) & 1, at, dtype=np.int64) for i in range(len(model.languages))], 1)
+        for _, _, run, marks in chunks(column, SLICE):
+            n = hits = 0
+            for data, offsets in _slices(run, marks):
+                grams, inside, at = _ngrams(data, offsets)
+                masks = None
+                for slots in _slots(grams, len(model.masks)):
+                    found = model.masks[slots]
+                    masks = found if masks is None else masks & found
+                masks[~inside] = 0
+                if len(model.languages) > 1:  # what all languages contain tells nothing
+                    masks[(masks == everything).all(1)] = 0
+                n = n + np.add.reduceat(inside, at, dtype=np.int64)
+                hits = hits + np.stack([np.add.reduceat(masks[:, i // 8] >> (i % 8) & 1, at, dtype=np.int64) for i in range(len(model.languages))], 1)
+            n = np.maximum(1, n)
             part = np.maximum(0, (hits / n[:, None] - model.chance) / (1 - np.minimum(model.chance, 0.999)))
             total = part.sum(1)
             winners.append(np.where(total > 0, part.argmax(1), model.commonest))
