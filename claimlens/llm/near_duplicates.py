@@ -27,6 +27,8 @@ RUN = 5
 SKETCHES = 10
 # A run in more texts than this tells too little about a text to compare it with all others that have it.
 CROWDED = 50
+# A text with more runs to look for doesn't list those before each; its pairs may be found repeatedly.
+MOST_BEFORE = 64
 _ODD = mix(np.arange(1, 2 * SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -143,17 +145,25 @@ def _runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(place.astype(np.int32)), pa.array(runs.view(np.int64))], ["id", "place", "run"])
 
 
+def _one_by_one(texts: DataFrame, runs: str) -> DataFrame:
+    """``texts`` with each of their ``runs``, rarest first, as ``run`` and those before it as ``before``."""
+    before = F.when(F.size(runs) <= MOST_BEFORE, F.slice(runs, F.lit(1), F.col("at"))).otherwise(F.array().cast("array<bigint>"))
+    return texts.select("*", F.posexplode(runs).alias("at", "run")).withColumn("before", before)
+
+
 def _sharing(keys: DataFrame, similarity: float) -> DataFrame:
     """Pairs (i, j) of different parts that share a run and may have similar lengths.
 
-    ``keys`` has (run, id, part, least, most), the last two being the range of lengths. One side
-    of each pair lies outside the part that most often has the run, so the members of one large
-    part are never paired with each other.
+    ``keys`` has (run, before, id, part, least, most, common): the range of lengths, and how many
+    runs can be common to two texts at all. A pair is found at the first run it shares. One side of each pair lies outside the part that most often
+    has the run, so the members of one large part are never paired with each other.
     """
     parts = keys.groupBy("run", "part").agg(F.count("*").alias("n")).groupBy("run")
     parts = parts.agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1").select("run", "main")
-    outside = keys.join(parts, "run").where("part != main").select("run", *[F.col(c).alias(f"o_{c}") for c in ("id", "part", "least", "most")])
+    outside = keys.join(parts, "run").where("part != main").select("run", *[F.col(c).alias(f"o_{c}") for c in ("id", "part", "least", "most", "common", "before")])
     near = (F.col("most") >= similarity * F.col("o_least")) & (F.col("o_most") >= similarity * F.col("least"))
+    near &= F.least("common", "o_common") >= similarity / (1 + similarity) * (F.col("least") + F.col("o_least")) - 1e-6
+    near &= ~F.arrays_overlap("before", "o_before")
     return outside.join(keys, "run").where((F.col("part") != F.col("o_part")) & near).select(F.least("id", "o_id").alias("i"), F.greatest("id", "o_id").alias("j")).distinct()
 
 
@@ -162,7 +172,8 @@ def _apart(grouped: DataFrame, sketched: DataFrame, similarity: float) -> DataFr
 
     Returns (a, b, a_words, b_words), ``a`` and ``b`` being the components. Similar texts share
     one of their rarest runs, of which each needs only as many as it may have unmatched, and one
-    more. Texts that share a run of few texts are paired. Those that share only crowded runs are
+    more. Texts that share a run of few texts are paired. If all they share is crowded, they must
+    have enough crowded runs for their lengths. Those that share only crowded runs are
     as similar as their lengths allow, so of all texts with the same crowded runs in the same
     order the shortest stands for the others: whatever resembles one of them resembles it.
     """
@@ -183,18 +194,18 @@ def _apart(grouped: DataFrame, sketched: DataFrame, similarity: float) -> DataFr
     rarest = shared.join(texts.drop("words", "component"), "id").withColumn("rarest", F.slice("shared", F.lit(1), needed)).where("size(rarest) > 0")
     rarest = rarest.select(
         "id", "part", "runs", F.filter("rarest", lambda x: ~crowded(x))["run"].alias("rare"), F.filter("rarest", crowded)["run"].alias("common"),
-        F.xxhash64(in_order["run"]).alias("kind"),
+        F.xxhash64(in_order["run"]).alias("kind"), F.size(in_order).alias("crowded"), F.size("shared").alias("shared"),
     )
     rarest = written(rarest, "rarest-runs")
-    pairs = _sharing(rarest.select(F.explode("rare").alias("run"), "id", "part", F.col("runs").alias("least"), F.col("runs").alias("most")), similarity)
+    pairs = _sharing(_one_by_one(rarest, "rare").select("run", "before", "id", "part", F.col("runs").alias("least"), F.col("runs").alias("most"), F.col("shared").alias("common")), similarity)
 
     alike = rarest.where("size(common) > 0")
     kinds = alike.groupBy("kind").agg(
-        F.min(F.struct("runs", "id", "part")).alias("shortest"), F.max("runs").alias("most"), F.max_by("common", F.size("common")).alias("common"),
+        F.min(F.struct("runs", "id", "part")).alias("shortest"), F.max("runs").alias("most"), F.max_by("common", F.size("common")).alias("common"), F.first("crowded").alias("crowded"),
         F.when(F.min("part") == F.max("part"), F.min("part")).otherwise(F.col("kind")).alias("part"),
     )
     kinds = written(kinds, "kinds")
-    near = _sharing(kinds.select(F.explode("common").alias("run"), F.col("kind").alias("id"), "part", F.col("shortest.runs").alias("least"), "most"), similarity)
+    near = _sharing(_one_by_one(kinds, "common").select("run", "before", F.col("kind").alias("id"), "part", F.col("shortest.runs").alias("least"), "most", F.col("crowded").alias("common")), similarity)
     near = near.union(near.select("j", "i")).union(kinds.select("kind", "kind")).toDF("kind", "other")
     near = near.join(kinds.select(F.col("kind").alias("other"), "shortest"), "other")
     fits = F.least("runs", "shortest.runs") >= similarity * F.greatest("runs", "shortest.runs")

@@ -161,3 +161,25 @@ def test_pipeline_stages(spark, docs, tmp_path):
         assert name == "sharding" or left.columns == columns
     # Without letters: 22, 23, 24. Copies: 20, 21, a second 1 and the row without an id. With a passage: 3.
     assert sizes[:3] == [17, 13, 12] and sizes[3] >= 12 and sizes[4] == sizes[3]
+
+
+def test_near_duplicates_match_all_pairs(spark):
+    # Made-up texts that share passages of all lengths, so that many are just above or below the limit.
+    rng = random.Random(8)
+    passages = [_text(700 + i, 90) for i in range(3)]
+    rows = []
+    for i in range(260):
+        words = f"{rng.choice(passages)} {_text(800 + rng.randrange(120), rng.randrange(5, 30))}".split()
+        for _ in range(rng.randrange(3)):
+            words[rng.randrange(len(words))] = f"e{i}"
+        rows.append((i, " ".join(words)))
+    texts = [near_duplicates.hash_words(near_duplicates.find_words(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]), near_duplicates.ALPHANUMERIC)) for _, t in rows]
+    texts = [(t >> np.uint64(48)).astype(np.uint16) for t in texts]
+    group = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if group[i] != group[j] and near_duplicates.aligned_similarity(texts[i], texts[j], 0.8) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(group)) and 10 < len(set(group)) < 250
