@@ -9,6 +9,7 @@ those that the codes can't rule out.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,12 @@ MEMBERS, QUERIES = 4_000, 4_000
 
 @dataclass
 class Index:
-    """``centres`` of the lists, and for each subspace its ``codes`` (subspace, code, dimension)."""
+    """``centres`` of the lists, for each subspace its ``codes`` (subspace, code, dimension), and the
+    standard deviation of a unit step along the line between each two centres, in ``steps``."""
 
     centres: np.ndarray
     codes: np.ndarray
+    steps: np.ndarray
 
 
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -52,7 +55,22 @@ def fit(sample: np.ndarray, lists: int, subspaces: int = 8, codes: int = 128) ->
     sample = np.pad(sample, ((0, 0), (0, wide - sample.shape[1])))
     centres = _means(sample, lists)
     rest = sample - centres[_squares(sample, centres).argmin(1)]
-    return Index(centres, np.stack([np.pad(c := _means(part, codes), ((0, codes - len(c)), (0, 0)), mode="edge") for part in np.split(rest, subspaces, 1)]))
+    coded = np.stack([np.pad(c := _means(part, codes), ((0, codes - len(c)), (0, 0)), mode="edge") for part in np.split(rest, subspaces, 1)])
+    return Index(centres, coded, _steps(centres, rest))
+
+
+def _steps(centres: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """For each two centres, the usual part of a difference between near vectors that lies along
+    the line between them, times the centres' distance.
+
+    Differences are taken to spread like the ``rest`` that vectors have around their centres, or
+    evenly over all dimensions where that gives more.
+    """
+    spread = rest.T @ rest
+    between = centres @ (spread / max(np.trace(spread), 1e-12)) @ centres.T
+    own = np.diag(between)
+    uneven = np.maximum(0, own[:, None] + own - 2 * between)
+    return np.sqrt(np.maximum(uneven, _squares(centres, centres) / centres.shape[1]))
 
 
 def _unit(column: pa.Array, wide: int) -> np.ndarray:
@@ -73,7 +91,7 @@ def similar_pairs(vectors: DataFrame, cosine: float, sample: int = 10_000, most_
     All vectors have one length and are neither zero nor incomplete. The index learns from at
     most ``sample`` of them, chosen by hash; all are indexed and all are queries. Lists are
     skipped if a vector within reach would have to lie ``deviations`` standard deviations off in
-    their direction; codes only rule out what their known error allows. Cosines are computed in
+    their direction, as measured on the sample; codes only rule out what their known error allows. Cosines are computed in
     double precision.
     """
     spark = vectors.sparkSession
@@ -83,7 +101,7 @@ def similar_pairs(vectors: DataFrame, cosine: float, sample: int = 10_000, most_
         return vectors.select(F.col("key").alias("a"), F.col("key").alias("b"))
     points = _unit(chosen, len(chosen[0]))
     index = spark.sparkContext.broadcast(fit(points, min(most_lists, 1 + count // 500)))
-    reach, dimensions = _reach(cosine), points.shape[1]
+    reach = _reach(cosine)
 
     def place(column: pa.Array) -> pa.Array:
         """List, codes, error of the codes, and lists to search, for each vector."""
@@ -98,7 +116,7 @@ def similar_pairs(vectors: DataFrame, cosine: float, sample: int = 10_000, most_
             parts = np.split(rest, len(codes), 1)
             code = np.stack([_squares(p, c).argmin(1) for p, c in zip(parts, codes)], 1).astype(np.uint8)
             back = np.concatenate([c[code[:, i]] for i, c in enumerate(codes)], 1)
-            margin = 2 * reach * min(1.0, deviations / np.sqrt(dimensions)) * gaps[own]
+            margin = 2 * reach * np.minimum(gaps, deviations * index.value.steps)[own]
             near = far - far[np.arange(len(rows)), own][:, None] <= margin
             lists.append(own)
             coded += [c.tobytes() for c in code]
@@ -157,20 +175,23 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
 
     Returns vec_id, n_links (other rows with a cosine of at least ``cosine``), component_id (the
     smallest vec_id reachable through links, its own included) and kept, whether that is its own.
-    Equal vectors are compared once and count as often as they occur. A vector that is NULL,
-    empty or zero, has a NULL or non-finite component, or is not of the commonest length links
-    with nothing.
+    Equal vectors are compared once and count as often as they occur. Vectors of different lengths
+    have no cosine, so each length has an index of its own. A vector that is NULL, empty or zero, or
+    has a NULL or non-finite component links with nothing. An empty table gives an empty result.
     """
     hashed = [F.lpad(F.hex(F.xxhash64(F.lit(seed), "embedding")), 16, "0") for seed in (1, 2)]
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", F.when(usable, F.unhex(F.concat(*hashed))).alias("key"), F.when(usable, F.col("embedding").cast("array<double>")).alias("vector"))
     rows = written(rows.withColumn("size", F.size("vector")), "vectors")
-    size = rows.where("key is not null").groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    fits = F.col("size") == (size["size"] if size else 0)
-    ids = rows.select("vec_id", F.when(fits, F.col("key")).alias("key"))
-    distinct = written(rows.where(fits & F.col("key").isNotNull()).groupBy("key").agg(F.first("vector").alias("vector"), F.count("*").alias("n"), F.min("vec_id").alias("least")), "distinct-vectors")
-    pairs = written(similar_pairs(distinct.select("key", "vector"), cosine), "similar-pairs")
+    ids = rows.select("vec_id", "key")
+    distinct = rows.where("key is not null").groupBy("key", "size").agg(F.first("vector").alias("vector"), F.count("*").alias("n"), F.min("vec_id").alias("least"))
+    distinct = written(distinct, "distinct-vectors")
+    # One length for each model that made vectors.
+    lengths = [r["size"] for r in distinct.select("size").distinct().orderBy("size").collect()]
+    found = [similar_pairs(distinct.where(F.col("size") == n).select("key", "vector"), cosine) for n in lengths]
+    none = distinct.where("false").select(F.col("key").alias("a"), F.col("key").alias("b"))
+    pairs = written(reduce(DataFrame.unionAll, found, none), "similar-pairs")
     times = distinct.select(F.col("key").alias("b"), "n")
     linked = pairs.union(pairs.select("b", "a")).join(times, "b").groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("others"))
     member = distinct.select("key", "n", "least").join(components(pairs).withColumnRenamed("node", "key"), "key", "left")

@@ -91,6 +91,28 @@ def test_passages_against_plain_search(spark, docs):
     assert decontamination.find_passages(docs, table.where("false")).where("contaminated").isEmpty()
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(40)]
+    short = rng.normal(size=5)
+    rows += [(50, short.tolist()), (51, (3 * short).tolist()), (52, [*short.tolist(), 0.0, 0.0, 0.0])]
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert found[50] == (1, 50, True) and found[51] == (1, 50, False) and found[52] == (0, 52, True)
+
+
+def test_vectors_with_few_strong_dimensions_keep_their_links(spark):
+    # Most of the variance lies in a few of 256 dimensions, also that between near copies.
+    rng = np.random.default_rng(6)
+    scale = 1 / np.arange(1, 257)
+    base = rng.normal(size=(1_500, 256)) * scale
+    table = np.concatenate([base, base + rng.normal(size=base.shape) * scale * 0.25])
+    unit = table / np.linalg.norm(table, axis=1, keepdims=True)
+    linked = {(a, b) for a, b in zip(*np.nonzero(np.triu(unit @ unit.T >= 0.95, 1)))}
+    rows = spark.createDataFrame([(i.to_bytes(4, "big"), v.tolist()) for i, v in enumerate(table)], "key binary, vector array<double>")
+    found = {(int.from_bytes(r.a, "big"), int.from_bytes(r.b, "big")) for r in vectors.similar_pairs(rows, 0.95).collect()}
+    assert found <= linked and len(found) >= 0.98 * len(linked) > 500
+
+
 def test_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
