@@ -78,14 +78,58 @@ def test_toxicity_learns_terms_and_discounts_quotation(spark):
     assert toxicity.learn(table, table.select("doc_id", "toxic").where("toxic = 0")).terms == []
 
 
-def test_quality_model_is_a_distribution_and_rejects_noise(spark, docs):
-    model = quality.learn(docs.select("text"))
-    total = (2.0 ** model.astype(float)).reshape(-1, quality.SYMBOLS).sum(1)
-    assert np.allclose(total, 1, atol=1e-3)
-    noise = spark.createDataFrame([(100, "X!! QQ## ZZZ@@ KKK!!", "en", "bad")], SCHEMA)
-    kept = {r.doc_id: r.kept for r in quality.judge(docs.union(noise), F.col("score") == "x", low=0.0, high=1.0).collect()}
-    assert kept[1] and kept[25] and not kept[100] and not kept[40] and not kept[41]
-    assert quality.judge(docs.where("false"), F.lit(True)).count() == 0
+def _plain_kneser_ney(texts, order=5, symbols=4096):
+    """Log2 probability of a character after the ones before it, straight from the definition."""
+    counts = {order: Counter(("    " + t)[i : i + order] for t in texts for i in range(len(t)))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(g[1:] for g in counts[k + 1])
+    following = {k: {} for k in counts}
+    for k, table in counts.items():
+        n1, n2, n3, n4 = (sum(n == i for n in table.values()) for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2) if n1 else 0.5
+        raw = [1 - 2 * y * n2 / max(n1, 1), 2 - 3 * y * n3 / max(n2, 1), 3 - 4 * y * n4 / max(n3, 1)]
+        less = [min(max(d, 0.1), i) for i, d in enumerate(raw, 1)]
+        for g, n in table.items():
+            following[k].setdefault(g[:-1], {})[g[-1]] = (n, less[min(n, 3) - 1])
+
+    def p(gram):
+        if not gram:
+            return 1 / symbols
+        seen = following[len(gram)].get(gram[:-1])
+        if not seen:
+            return p(gram[1:])
+        n, d = seen.get(gram[-1], (0, 0))
+        return (n - d + sum(d for _, d in seen.values()) * p(gram[1:])) / sum(n for n, _ in seen.values())
+
+    return lambda text: 2 ** (-sum(math.log2(p(("    " + text)[i : i + order])) for i in range(len(text))) / max(1, len(text)))
+
+
+@pytest.mark.parametrize("common", [1 << 22, 50])
+def test_perplexity_matches_a_plain_model(spark, monkeypatch, common):
+    """Also where most n-grams are rare enough to be joined."""
+    monkeypatch.setattr(quality, "COMMON", common)
+    monkeypatch.setattr(quality, "HELD", 100)
+    trusted = [ENGLISH, ENGLISH[10:50], GERMAN, "кошка сидит на окне и смотрит на птиц", "a"]
+    texts = trusted + ["the dog sat on the red cat", "ншщц ъэжх фыъщ", "", "große katze", "zzzz"]
+    rows = spark.createDataFrame([(i, t, i < len(trusted)) for i, t in enumerate(texts)], "id int, text string, trusted boolean")
+    found = {r.id: (r.length, r.perplexity) for r in quality.perplexity(rows.select("id", "text"), quality.count_ngrams(rows)).collect()}
+    plain = _plain_kneser_ney(trusted)
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        assert found[i][0] == len(text) and found[i][1] == pytest.approx(plain(text), rel=1e-4)
+
+
+def test_quality_rejects_noise_of_any_script(spark, docs):
+    # The noise is made up: capitals and signs, and Cyrillic letters in no order.
+    russian = [(200 + i, f"кошка сидит на окне и смотрит на птиц {i}", "ru", "x") for i in range(9)]
+    noise = [(100, "X!! QQ## ZZZ@@ KKK!!", "en", "bad"), (101, "ншщц ъэжх фыъщ ёцкгз", "ru", "bad")]
+    rows = docs.union(spark.createDataFrame(russian + noise, SCHEMA)).withColumn("good", F.lit(1)).withColumn("trusted", F.lit("?"))
+    good = rows.where("score = 'x'").select("doc_id", F.lit(1).alias("text"))
+    found = quality.judge(rows, good, low=0.0, high=1.0).collect()
+    kept = {r.doc_id: r.kept for r in found}
+    assert len(found) == rows.count() and kept[1] and kept[25] and kept[203] and not any(kept[i] for i in (40, 41, 100, 101))
+    assert quality.judge(docs.where("false"), good).count() == 0
+    assert {r.doc_id for r in quality.judge(docs, good.where("false")).where("not kept").collect()} == {40, 41}
 
 
 def test_class_scores_match_plain_counts(spark, docs):
