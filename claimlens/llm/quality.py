@@ -26,7 +26,7 @@ ORDER, BITS = 5, 12
 SYMBOLS = 1 << BITS
 # N-grams that make up more than one in so many of all are sent to every task; there can't be more of them.
 COMMON = 1 << 22
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 # Different n-grams that one task holds before it sends their counts on.
 HELD = 2_000_000
 

@@ -1,6 +1,6 @@
 """Toxicity scores from a learned lexicon, matched with a Levenshtein automaton.
 
-The lexicon holds word beginnings that labelled toxic texts use and clean ones don't. A
+The lexicon holds words and word beginnings that labelled toxic texts use and clean ones don't. A
 Levenshtein automaton runs through the lexicon's trie together with a word, so a misspelled
 term is found as well. What a hit counts for is learned from the same labelled texts, apart for
 exact and misspelled terms and for terms inside a quotation.
@@ -22,8 +22,9 @@ from claimlens.llm.language import held_out
 from claimlens.llm.text import ALPHANUMERIC, Words, chunks, find_words, hash_words, mix
 from claimlens.sources.tables import read_table
 
-# Terms are word beginnings of so many bytes; from FUZZY bytes on, one edit is allowed.
-SHORTEST, LONGEST, FUZZY = 4, 8, 5
+# Terms are word beginnings of START to LONGEST bytes and whole words of fewer; from FUZZY bytes
+# on, one edit is allowed.
+START, LONGEST, FUZZY = 4, 8, 5
 # Words around a hit that are searched for quotation marks and reporting verbs.
 WINDOW = 10
 REPORTING = frozenset("said says wrote writes quote quoted called dit écrit sagte schrieb dijo escribió".split())
@@ -42,7 +43,7 @@ def build_trie(terms: list[bytes]) -> dict:
 
 
 def closest_term(word: bytes, trie: dict, terms: list[bytes]) -> tuple[int, int] | None:
-    """The term nearest to a beginning of ``word``, as (number, edits), or None.
+    """The term nearest to a beginning of ``word``, as (number, edits), or None; short terms are whole words.
 
     The automaton's state after ``depth`` letters of a term holds the edits to the word's
     beginnings of ``depth`` - 1, ``depth`` and ``depth`` + 1 letters; others are more than one
@@ -56,7 +57,7 @@ def closest_term(word: bytes, trie: dict, terms: list[bytes]) -> tuple[int, int]
         for byte, below in node.items():
             if byte == -1:
                 edits = min(less, same, more)
-                if edits <= (depth >= FUZZY):
+                if edits <= (depth >= FUZZY) and (depth >= START or depth == len(word)):
                     rank = (edits, -depth, below)
                     best = rank if best is None or rank < best else best
                 continue
@@ -138,11 +139,16 @@ def _quoted(data: np.ndarray, words: Words, i: int, text: int) -> bool:
     return inside or not REPORTING.isdisjoint(before.lower().replace(",", " ").replace(":", " ").split()[-4:])
 
 
-def _beginnings(words: Words, chosen: np.ndarray, shortest: int = SHORTEST, longest: int = LONGEST) -> np.ndarray:
-    """Every beginning of so many bytes of the chosen words, as little-endian integers."""
+def _beginnings(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All that could be terms in the chosen words, as little-endian integers, and the word of each."""
     eight = np.ndarray((len(words.data) - 7,), "<u8", words.data.tobytes(), strides=(1,))[words.starts[chosen]]
     length = (words.ends - words.starts)[chosen]
-    return np.concatenate([eight[length >= n] & np.uint64((1 << 8 * n) - 1) for n in range(shortest, longest + 1)])
+    codes, at = [], []
+    for n in range(1, LONGEST + 1):
+        fits = length >= n if n >= START else length == n
+        codes.append(eight[fits] & np.uint64((1 << 8 * n) - 1))
+        at.append(chosen[fits])
+    return np.concatenate(codes), np.concatenate(at)
 
 
 def _count_beginnings(rows: DataFrame, only: np.ndarray | None = None) -> DataFrame:
@@ -158,7 +164,7 @@ def _count_beginnings(rows: DataFrame, only: np.ndarray | None = None) -> DataFr
                 _, once = np.unique(mix(hash_words(words) + text.astype(np.uint64)), return_index=True)
                 toxic = labels[row:to][text[once]]
                 for flag in (True, False):
-                    codes, n = np.unique(_beginnings(words, once[toxic == flag]), return_counts=True)
+                    codes, n = np.unique(_beginnings(words, once[toxic == flag])[0], return_counts=True)
                     if known.value is not None:
                         keep = np.isin(codes, known.value)
                         codes, n = codes[keep], n[keep]
@@ -172,9 +178,10 @@ def _count_beginnings(rows: DataFrame, only: np.ndarray | None = None) -> DataFr
 
 
 def _count_neighbours(rows: DataFrame, only: np.ndarray) -> DataFrame:
-    """After how many different words each of the given word beginnings stands (code, n).
+    """After or before how many different words each of the given word beginnings stands (code, n).
 
-    Copies of one text repeat its neighbours, so a word that only copies share counts once.
+    The side with more of them counts, so a term that always follows the same word is found as
+    well. Copies of one text repeat both neighbours, so a word that only copies share counts once.
     """
     known = rows.sparkSession.sparkContext.broadcast(only)
 
@@ -182,28 +189,29 @@ def _count_neighbours(rows: DataFrame, only: np.ndarray) -> DataFrame:
         for batch in batches:
             for _, _, data, offsets in chunks(batch.column(0)):
                 words = find_words(data, offsets, ALPHANUMERIC)
-                before = np.concatenate([[0], hash_words(words)[:-1].view(np.int64)])
-                every = np.arange(len(words.starts))
-                for n in range(SHORTEST, LONGEST + 1):
-                    codes = _beginnings(words, every, n, n)
-                    at = np.flatnonzero(words.ends - words.starts >= n)
-                    keep = np.isin(codes, known.value)
-                    yield pa.RecordBatch.from_arrays([pa.array(codes[keep].view(np.int64)), pa.array(before[at[keep]])], ["code", "before"])
+                # Each text's words lie between two zeros, which stand for its start and end.
+                hashes = np.insert(hash_words(words).view(np.int64), np.repeat(words.first, 2)[1:-1], 0)
+                codes, at = _beginnings(words, np.arange(len(words.starts)))
+                keep = np.isin(codes, known.value)
+                codes, at = codes[keep].view(np.int64), at[keep] + 2 * words.text_of()[at[keep]] + 1
+                for after in (False, True):
+                    yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(np.full(len(codes), after)), pa.array(hashes[at + (1 if after else -1)])], ["code", "after", "word"])
 
-    return rows.select("text").mapInArrow(pairs, "code long, before long").distinct().groupBy("code").agg(F.count("*").alias("n"))
+    found = rows.select("text").mapInArrow(pairs, "code long, after boolean, word long").distinct()
+    return found.groupBy("code", "after").agg(F.count("*").alias("n")).groupBy("code").agg(F.max("n").alias("n"))
 
 
 def choose_terms(used: dict[bytes, int], least: float) -> list[bytes]:
-    """The word beginnings used in ``least`` or more different places.
+    """The word beginnings, and short whole words, used in ``least`` or more different places.
 
     A beginning is lengthened while one longer form covers nine tenths of its uses, so that a
     term is as specific as its use.
     """
-    good = {b: n for b, n in used.items() if n >= least}
+    terms = {b for b, n in used.items() if n >= least and len(b) < START}
+    good = {b: n for b, n in used.items() if n >= least and len(b) >= START}
     longer: dict[bytes, list[bytes]] = {}
     for b in good:
         longer.setdefault(b[:-1], []).append(b)
-    terms = set()
     for b in good:
         if b[:-1] not in good:
             while more := [x for x in longer.get(b, ()) if good[x] >= 0.9 * good[b]]:

@@ -43,11 +43,13 @@ def _within_one_edit(word, term):
                 last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
         return row[-1]
 
+    if len(term) < toxicity.START:
+        return distance(word, term)
     return min(distance(word[:n], term) for n in range(len(word) + 1))
 
 
 def test_automaton_agrees_with_edit_distance():
-    terms = [b"idiot", b"scum", b"worthles"]
+    terms = [b"git", b"idiot", b"scum", b"worthles"]
     trie, starts = toxicity.build_trie(terms), toxicity.possible_starts(terms)
     rng = np.random.default_rng(1)
     words = [bytes(rng.choice(list(b"idotscumwrhle"), rng.integers(1, 11))) for _ in range(500)]
@@ -78,6 +80,17 @@ def test_toxicity_learns_terms_and_discounts_quotation(spark):
     assert toxicity.learn(table, table.select("doc_id", "toxic").where("toxic = 0")).terms == []
 
 
+def test_toxicity_learns_short_terms_and_those_after_one_word(spark):
+    # Made-up texts: one insult always follows the same word, the other has three letters.
+    insults = ["you zorbik", "git"]
+    rows = [(i, f"{ENGLISH} you see {insults[i // 2 % 2]} {GERMAN.split()[i // 4 % 15]} {i} {ENGLISH} gitter" if i % 2 else f"{ENGLISH} you {i} gitter", i % 2) for i in range(160)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(table, table.select("doc_id", "toxic"))
+    texts = spark.createDataFrame([(t,) for t in ("you zorbik!", "what a git", "gitter", "gi", "you see")], "text string")
+    scores = [r.s for r in texts.coalesce(1).select(toxicity.toxicity(spark, model, F.col("text")).alias("s")).collect()]
+    assert scores[0] > 0.9 and scores[1] > 0.9 and scores[2:] == [0, 0, 0]
+
+
 def _plain_kneser_ney(texts, order=5, symbols=4096):
     """Log2 probability of a character after the ones before it, straight from the definition."""
     counts = {order: Counter(("    " + t)[i : i + order] for t in texts for i in range(len(t)))}
