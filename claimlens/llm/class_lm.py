@@ -1,26 +1,30 @@
 """Class-based n-gram scores: words are grouped by exchange clustering, and a text's probability
 is the product of class transitions and of words given their class.
 
-Frequent words are clustered one by one. All other words form groups by their ending, so that
-also a word never seen has a class. Each frequent word or ending group is called a unit; the
-clustering works on the units' bigram counts, a table of fixed size. Counts of single rare words
-are unbounded; they are never broadcast but summed by hash bucket, where each bucket also adds
-up what its words contribute to each text; the sums of all buckets meet by block of texts.
+The most frequent words are clustered one by one, together with groups of all other words by
+ending; each of them is called a unit. The classes of these units are the core. Then every other
+word of the training texts, however rare, moves to the class that explains best which classes
+stand before and after it. Only a word that the training texts don't hold stays with its ending.
+
+The number of different words is unbounded, so they are never gathered: words are dealt to hash
+buckets, where each gets its count and its class, and these return to the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import count as counted
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, IntegerType, LongType, StructType
 
 from claimlens.llm.language import held_out
 from claimlens.llm.tables import written
-from claimlens.llm.text import SPACED, Words, chunks, find_words, hash_words
+from claimlens.llm.text import SPACED, Words, chunks, find_words, hash_words, mix
 from claimlens.sources.tables import read_table
 
 # Units 0 to ENDINGS - 1 are groups of rare words by their last bytes, ENDINGS is the end of a
@@ -28,8 +32,6 @@ from claimlens.sources.tables import read_table
 ENDINGS, FREQUENT = 127, 384
 UNITS = ENDINGS + 1 + FREQUENT
 SMOOTHING = 0.1
-# Columns in which a bucket's sums for many texts are packed, and the types of their numbers.
-PACKED = {"key": np.int64, "words": np.uint32, "known": np.uint32, "logs": np.float64, "types": np.int64}
 
 
 def _units(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,11 +94,12 @@ def bigram_counts(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
     return table.reshape(UNITS, UNITS)
 
 
-def exchange_clusters(pairs: np.ndarray, classes: int, rounds: int = 8) -> np.ndarray:
+def exchange_clusters(pairs: np.ndarray, classes: int, rounds: int | None = None) -> np.ndarray:
     """Class of each unit, found by moving one unit at a time to the class that fits it best.
 
     The measure is the likelihood of the class bigram model, the sum of n log n over class pairs
     less twice that over classes. Units start dealt out by frequency; ends stay alone in class 0.
+    Ends when no unit moves any more, or after ``rounds`` if given.
     """
     size = len(pairs)
     xlogx = lambda x: x * np.log(np.maximum(x, 1))
@@ -106,7 +109,7 @@ def exchange_clusters(pairs: np.ndarray, classes: int, rounds: int = 8) -> np.nd
         group[u] = 1 + i % (classes - 1)
     member = np.eye(classes)[group]
     between = member.T @ pairs @ member
-    for _ in range(rounds):
+    for _ in counted() if rounds is None else range(rounds):
         moved = 0
         for u in order:
             old = group[u]
@@ -134,159 +137,219 @@ def exchange_clusters(pairs: np.ndarray, classes: int, rounds: int = 8) -> np.nd
     return group
 
 
-@dataclass
-class ClassModel:
-    """``moves``: log10 probability of a unit after each class; ``rare``: log10 of an ending
-    group's count with smoothing; ``counts``: log10 of a frequent unit's smoothed count."""
-
-    frequent: np.ndarray
-    group: np.ndarray
-    moves: np.ndarray
-    rare: np.ndarray
-    counts: np.ndarray
-
-
-def class_model(pairs: np.ndarray, frequent: np.ndarray, types: np.ndarray, classes: int) -> ClassModel:
-    """Turn bigram counts and the number of different words in each ending group into a model."""
-    group = exchange_clusters(pairs, classes)
-    member, seen = np.eye(classes)[group], pairs.sum(0)
-    between = member.T @ pairs @ member
-    used = member.sum(0) > 0
-    total = between.sum(1, keepdims=True)
-    back = (between.sum(0) + used) / (between.sum() + used.sum())
-    transition = (between + back * classes) / (total + classes)
-    emission = (seen + SMOOTHING) / (member.T @ (seen + SMOOTHING))[group]
-    rare = np.log10(np.maximum(seen[:ENDINGS], 0) + SMOOTHING * (types + 1))
-    return ClassModel(frequent, group, np.log10(transition[:, group] * emission), rare, np.log10(seen + SMOOTHING))
+def class_moves(between: np.ndarray) -> np.ndarray:
+    """Log10 probability of each class after each other one, from their bigram counts."""
+    classes = len(between)
+    back = (between.sum(0) + 1) / (between.sum() + classes)
+    return np.log10((between + back * classes) / (between.sum(1, keepdims=True) + classes))
 
 
-def rare_word_sums(rows: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
-    """What rare words contribute to each text of ``rows`` (key, learn, text).
+def best_classes(word: np.ndarray, before: np.ndarray, after: np.ndarray, moves: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The likeliest class of each word, given the classes around its occurrences.
 
-    Returns for each key: words, known words and the sum of their log10(count + smoothing),
-    counted over the rows marked ``learn``; and rows without a key with the number of different
-    words known in an ending group (unit, types), to be summed by unit.
-
-    Words are counted by hash bucket. A bucket's sums for its texts travel packed by block of
-    texts, so the rows between the two steps are one for each bucket and block, not one for each
-    bucket and text.
+    ``word`` is the number of each occurrence's word, in ascending order and without gaps;
+    ``sizes`` has the occurrences of each class.
+    """
+    classes, found = len(moves), []
+    number = int(word[-1]) + 1 if len(word) else 0
+    share = np.log10(np.maximum(sizes, 1))
+    for low in range(0, number, 1 << 15):
+        high = min(number, low + (1 << 15))
+        cut = slice(*np.searchsorted(word, [low, high]))
+        cell = (word[cut] - low) * classes
+        left, right = (np.bincount(cell + near[cut], minlength=(high - low) * classes).reshape(-1, classes) for near in (before, after))
+        fit = left @ moves + right @ moves.T - left.sum(1, keepdims=True) * share
+        fit[:, (sizes == 0) | (np.arange(classes) == 0)] = -np.inf
+        found.append(fit.argmax(1))
+    return np.concatenate(found) if found else np.zeros(0, np.int64)
+
+
+def classed_texts(rows: DataFrame, frequent: np.ndarray, pairs: np.ndarray, group: np.ndarray, classes: int, buckets: int) -> DataFrame:
+    """The class of every word of ``rows`` (doc_id, learn, text), learned from those marked ``learn``.
+
+    ``pairs`` has the units' bigram counts there, and ``group`` their classes.
+
+    Returns for each row: doc_id, learn, tokens and known tokens (an end counts as one), the sum of
+    their log10(count + smoothing), and ``classes`` with one byte for each token. One more row has
+    ``types``: the number of different rare words known in each class.
+
+    Words travel packed by run of texts and bucket. The order of a run's words among its buckets
+    travels beside them, so that classes and counts return without any text's key.
     """
+    seen = pairs.sum(0)
+    member = np.eye(classes)[group]
+    between = member.T @ pairs @ member
+    moves, sizes = class_moves(between), between.sum(0)
+    order_type = np.uint16 if UNITS + buckets < 1 << 16 else np.uint32
+    id_type = rows.schema["doc_id"].dataType
+    dealt_type = StructType().add("bucket", IntegerType()).add("run", LongType()).add("ids", ArrayType(id_type))
+    for name in ("learn", "line", "words", "near"):
+        dealt_type.add(name, BinaryType())
+    classed_type = StructType().add("bucket", IntegerType()).add("run", LongType()).add("ids", ArrayType(id_type))
+    for name in ("learn", "line", "classes", "counts", "types"):
+        classed_type.add(name, BinaryType())
+    text_type = StructType().add("doc_id", id_type).add("learn", BooleanType()).add("tokens", LongType())
+    text_type.add("known", LongType()).add("logs", DoubleType()).add("classes", BinaryType()).add("types", BinaryType())
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, number = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            keys = batch.column(0).to_numpy()
             learn = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            lists = pa.list_(batch.column(0).type)
             for row, to, data, offsets in chunks(batch.column(2)):
                 words = find_words(data, offsets, SPACED)
                 units, hashes = _units(words, frequent)
-                rare = np.flatnonzero(units < ENDINGS)
-                hashes, text = hashes[rare], words.text_of()[rare]
+                hashes = hashes[units < ENDINGS]
+                line = _with_ends(units, words.first)
+                near = group[line].astype(np.uint8)
+                at = np.flatnonzero(line < ENDINGS)
                 bucket = ((hashes >> np.uint64(16)) % np.uint64(buckets)).astype(np.int64)
+                line[at] = UNITS + bucket
+                # The words are part of the run's number: runs that a repeated task cuts otherwise never mix.
+                run = int(mix(np.array([place + number], np.uint64) + hashes.sum(dtype=np.uint64)).view(np.int64)[0])
+                number += 1
+                ids = batch.column(0).slice(row, to - row)
+                home = [pa.array([run % buckets], pa.int32()), pa.array([run]), pa.array([ids.to_pylist()], lists)]
+                packed = [np.packbits(learn[row:to]).tobytes(), line.astype(order_type).tobytes(), None, None]
+                names = ["bucket", "run", "ids", "learn", "line", "words", "near"]
+                yield pa.RecordBatch.from_arrays(home + [pa.array([x], pa.binary()) for x in packed], names)
+                if not len(at):
+                    continue
+                around = np.stack([np.where(at > 0, near[at - 1], 0), near[at + 1]], 1).astype(np.uint8)
+                learned = learn[row:to][words.text_of()[units < ENDINGS]]
                 order = np.argsort(bucket, kind="stable")
-                hashes, text, bucket = hashes[order], text[order], bucket[order]
-                cuts = np.flatnonzero(np.diff(bucket)) + 1
-                out = []
-                for word, where, b in zip(np.split(hashes, cuts), np.split(text, cuts), bucket[np.concatenate([[0], cuts])] if len(bucket) else []):
-                    used, at = np.unique(where, return_inverse=True)
-                    out.append((int(b), word.tobytes(), at.astype(np.uint32 if len(used) > 65535 else np.uint16).tobytes(), keys[row:to][used].tobytes(), np.packbits(learn[row:to][used]).tobytes()))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), [pa.int32()] + [pa.binary()] * 4)], ["bucket", "words", "at", "keys", "learn"])
-
-    def add(group: pa.Table) -> pa.Table:
-        words, texts, keys, learn, base = [], [], [], [], 0
-        for w, a, k, t in zip(*(group.column(c).to_pylist() for c in ("words", "at", "keys", "learn"))):
-            words.append(np.frombuffer(w, np.uint64))
-            keys.append(np.frombuffer(k, np.int64))
-            texts.append(np.frombuffer(a, np.uint16 if len(a) == len(w) // 4 else np.uint32).astype(np.int64) + base)
-            learn.append(np.unpackbits(np.frombuffer(t, np.uint8), count=len(keys[-1])))
-            base += len(keys[-1])
-        words, texts, keys, learn = map(np.concatenate, (words, texts, keys, learn))
+                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+                parts = [np.split(x[order], cuts) for x in (bucket, learned, hashes, around)]
+                out = [(int(b[0]), run, None, np.packbits(t).tobytes(), None, w.tobytes(), n.tobytes()) for b, t, w, n in zip(*parts)]
+                types = [pa.int32(), pa.int64(), lists] + [pa.binary()] * 4
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), types)], names)
+
+    def classify(part: pa.Table) -> pa.Table:
+        is_home = part.column("line").is_valid()
+        homes, part = part.filter(is_home), part.filter(part.column("words").is_valid())
+        pieces = [np.frombuffer(w, np.uint64) for w in part.column("words").to_pylist()]
+        ends = np.cumsum([0] + [len(w) for w in pieces])
+        words = np.concatenate(pieces + [np.zeros(0, np.uint64)])
+        near = np.frombuffer(b"".join(part.column("near").to_pylist()), np.uint8).reshape(-1, 2)
+        bits = [np.unpackbits(np.frombuffer(t, np.uint8), count=len(w)) for t, w in zip(part.column("learn").to_pylist(), pieces)]
+        learn = np.concatenate(bits + [np.zeros(0, np.uint8)]).astype(bool)
         order = np.argsort(words)
-        words, texts = words[order], texts[order]
-        start = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
-        count = np.add.reduceat(learn[texts], start, dtype=np.int64)
-        known = np.repeat(count, np.diff([*start, len(words)]))
-        key, at = np.unique(keys, return_inverse=True)
-        at = at[texts]
-        n = [np.bincount(at, w, len(key)) for w in (None, known > 0, np.log10(known + SMOOTHING))]
-        types = np.bincount((words[start] & np.uint64(0xFF)).astype(np.int64)[count > 0], minlength=ENDINGS)[:ENDINGS]
-        own = group.column("bucket")[0].as_py()
-        block = (key.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(block, kind="stable")
-        columns = [x[order] for x in (key, n[0].astype(np.uint32), n[1].astype(np.uint32), n[2])]
-        out = []
-        for b in np.union1d(block, [own]).tolist():  # the block numbered as the bucket also gets its types
-            cut = slice(*np.searchsorted(block[order], [b, b + 1]))
-            out.append((b, *(x[cut].tobytes() for x in columns), types.astype(np.int64).tobytes() if b == own else b""))
-        return pa.table([pa.array(x, t) for x, t in zip(zip(*out), [pa.int32()] + [pa.binary()] * 5)], ["block", *PACKED])
-
-    def unpack(group: pa.Table) -> pa.Table:
-        key, words, known, logs, types = (np.frombuffer(b"".join(group.column(c).to_pylist()), t) for c, t in PACKED.items())
-        key, at = np.unique(key, return_inverse=True)
-        n = [np.bincount(at, x, len(key)) for x in (words, known, logs)]
-        types = types.reshape(-1, ENDINGS).sum(0)
-        texts = pa.table({"key": key, "words": n[0].astype(np.int64), "known": n[1].astype(np.int64), "logs": n[2]})
-        units = pa.table({"unit": np.arange(ENDINGS), "types": types})
-        return pa.concat_tables([texts, units], promote_options="default").select(["key", "words", "known", "logs", "unit", "types"])
-
-    dealt = rows.select("key", "learn", "text").mapInArrow(deal, "bucket int, words binary, at binary, keys binary, learn binary")
-    added = dealt.groupBy("bucket").applyInArrow(add, "block int, " + ", ".join(f"{c} binary" for c in PACKED))
-    return added.groupBy("block").applyInArrow(unpack, "key long, words long, known long, logs double, unit long, types long")
+        new = np.diff(words[order], prepend=~words[order[:1]]) != 0
+        word = np.cumsum(new) - 1  # in the order of the words
+        count = np.bincount(word[learn[order]], minlength=int(new.sum()))
+        own = group[(words[order][new] & np.uint64(0xFF)).astype(np.int64)]
+        known = np.flatnonzero(count)
+        kept = order[learn[order]]
+        own[known] = best_classes(np.repeat(np.arange(len(known)), count[known]), near[kept, 0].astype(np.int64), near[kept, 1].astype(np.int64), moves, sizes)
+        of_token, n_token = np.zeros(len(words), np.uint8), np.zeros(len(words), np.uint32)
+        of_token[order], n_token[order] = own[word], count[word]
+        columns = {
+            "bucket": part.column("bucket"), "run": part.column("run"),
+            "classes": pa.array([of_token[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
+            "counts": pa.array([n_token[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
+        }
+        types = pa.table({"types": pa.array([np.bincount(own[known], minlength=classes).astype(np.int64).tobytes()], pa.binary())})
+        tables = [homes.select(["run", "ids", "learn", "line"]), pa.table(columns), types]
+        return pa.concat_tables(_filled(t, part.schema.field("ids").type, classed_type.names) for t in tables)
+
+    def gather(part: pa.Table) -> pa.Table:
+        if part.column("run")[0].as_py() is None:
+            types = sum(np.frombuffer(t, np.int64) for t in part.column("types").to_pylist())
+            empty = {"doc_id": part.schema.field("ids").type.value_type, "learn": pa.bool_(), "tokens": pa.int64(), "known": pa.int64(), "logs": pa.float64(), "classes": pa.binary()}
+            return pa.table({c: pa.nulls(1, t) for c, t in empty.items()} | {"types": pa.array([types.tobytes()], pa.binary())})
+        is_home = part.column("line").is_valid()
+        home, part = part.filter(is_home), part.filter(part.column("classes").is_valid()).sort_by("bucket")
+        line = np.frombuffer(home.column("line")[0].as_py(), order_type).astype(np.int64)
+        rare = np.flatnonzero(line >= UNITS)
+        rare = rare[np.argsort(line[rare], kind="stable")]
+        unit = np.minimum(line, UNITS - 1)
+        own, count = group[unit].astype(np.uint8), seen[unit]
+        own[rare] = np.frombuffer(b"".join(part.column("classes").to_pylist()), np.uint8)
+        count[rare] = np.frombuffer(b"".join(part.column("counts").to_pylist()), np.uint32)
+        first = np.concatenate([[0], np.flatnonzero(line == ENDINGS) + 1])
+        ids = home.column("ids").combine_chunks().flatten()
+        texts = len(first) - 1
+        return pa.table({
+            "doc_id": ids,
+            "learn": np.unpackbits(np.frombuffer(home.column("learn")[0].as_py(), np.uint8), count=texts).astype(bool),
+            "tokens": np.diff(first),
+            "known": np.add.reduceat((count > 0).astype(np.int64), first[:-1]),
+            "logs": np.add.reduceat(np.log10(count + SMOOTHING), first[:-1]),
+            "classes": pa.Array.from_buffers(pa.binary(), texts, [None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(own)]),
+            "types": pa.nulls(texts, pa.binary()),
+        })
+
+    dealt = rows.select("doc_id", "learn", "text").mapInArrow(deal, dealt_type)
+    return dealt.groupBy("bucket").applyInArrow(classify, classed_type).groupBy("run").applyInArrow(gather, text_type)
+
+
+def _filled(table: pa.Table, ids: pa.DataType, names: list[str]) -> pa.Table:
+    """``table`` with all columns of ``names``, NULL where it lacks one."""
+    types = {"bucket": pa.int32(), "run": pa.int64(), "ids": ids}
+    columns = [table.column(c).cast(types.get(c, pa.binary())) if c in table.column_names else pa.nulls(len(table), types.get(c, pa.binary())) for c in names]
+    return pa.table(columns, names=names)
+
+
+def class_bigrams(texts: DataFrame, classes: int) -> np.ndarray:
+    """How often each class follows each other one in the one column ``texts``, a byte for each token."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(classes * classes, np.int64)
+        for batch in batches:
+            for _, _, data, _ in chunks(batch.column(0)):
+                line = np.concatenate([[0], data.astype(np.int64)])  # texts end with class 0 and start after it
+                total += np.bincount(line[:-1] * classes + line[1:], minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
+
+    rows = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(classes * classes)
+    table[rows["pair"]] = rows["n"]
+    return table.reshape(classes, classes)
 
 
 def score(docs: DataFrame, learn: str, classes: int = 48, bucket_words: int = 1_500_000) -> DataFrame:
     """Log10 probabilities of every row's text, under word counts alone and under the class model.
 
     ``docs`` has doc_id, text and the boolean column named by ``learn``. A NULL text is empty: a
-    single end. ``bucket_words`` is the number of rare words one task adds up at a time.
+    single end. ``bucket_words`` is the number of rare words one task adds up at a time, and
+    ``classes`` is at most 256.
     """
-    spark = docs.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("key"), F.coalesce(F.col(learn), F.lit(False)).alias("learn"), text.alias("text"))
+    rows = docs.select("doc_id", F.coalesce(F.col(learn), F.lit(False)).alias("learn"), text.alias("text"))
     training = rows.where("learn").select("text")
     frequent = frequent_words(training)
     pairs = bigram_counts(training, frequent)
     share = max(0.02, rows.agg(F.avg(F.col("learn").cast("int"))).first()[0] or 0)
     buckets = 1 + int(pairs[:, :ENDINGS].sum() / share / bucket_words)
-    rare = written(rare_word_sums(rows, frequent, buckets), "rare-words")
-    types = np.zeros(ENDINGS)
-    for r in rare.where("key is null").groupBy("unit").agg(F.sum("types").alias("n")).collect():
-        types[r.unit] = r.n
-    model = class_model(pairs, frequent, types, classes)
+    group = exchange_clusters(pairs, classes)
+    found = written(classed_texts(rows, frequent, pairs, group, classes, buckets), "word-classes")
+    texts, packed = found.where("types is null"), found.where("types is not null").select("types").first()
+    types = np.frombuffer(packed[0], np.int64) if packed else np.zeros(classes, np.int64)
+    between = class_bigrams(texts.where("learn").select("classes"), classes)
     seen = pairs.sum(0)
     tokens, distinct = int(pairs.sum()), int(types.sum()) + int((seen[ENDINGS:] > 0).sum())
-    shared = spark.sparkContext.broadcast(model)
+    units = np.flatnonzero(seen[ENDINGS + 1 :]) + ENDINGS + 1
+    types = types + np.bincount(group[units], minlength=classes)
+    # Each class but that of ends leaves room for one unknown word.
+    moves = class_moves(between) - np.log10(between.sum(0) + SMOOTHING * (types + 1))
 
-    @F.arrow_udf("tokens long, rare long, frequent_logs double, moves double")
+    @F.arrow_udf("double")
     def along(column: pa.Array) -> pa.Array:
-        model, found = shared.value, []
+        sums = [np.zeros(0)]
         for _, _, data, offsets in chunks(column):
-            words = find_words(data, offsets, SPACED)
-            line = _with_ends(_units(words, model.frequent)[0], words.first)
-            first = words.first + np.arange(len(words.first))
-            before = np.concatenate([[0], model.group[line[:-1]]])  # ends are class 0
-            low = line < ENDINGS
-            logs = np.where(low, 0, model.counts[line])
-            moves = model.moves[before, line] - np.where(low, model.rare[np.minimum(line, ENDINGS - 1)], 0)
-            found.append([np.diff(first), *(np.diff(np.concatenate([[0], np.cumsum(x)])[first]) for x in (low.astype(np.int64), logs, moves))])
-        if not found:
-            found = [[np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]]
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["tokens", "rare", "frequent_logs", "moves"])
-
-    local = rows.select("doc_id", "key", along("text").alias("own"))
-    # Rows that repeat both id and text share a key; each gets its part.
-    sums = rare.where("key is not null").select("key", "words", "known", "logs")
-    part = F.when(F.col("own.rare") > 0, F.col("own.rare") / F.col("words")).otherwise(0.0)
-    logs = F.coalesce(F.col("logs") * part, F.lit(0.0))
-    known_frequent = F.when(F.lit(bool(seen[ENDINGS])), F.col("own.tokens") - F.col("own.rare")).otherwise(0)
+            line = np.concatenate([[0], data.astype(np.int64)])
+            sums.append(np.add.reduceat(moves[line[:-1], line[1:]], offsets[:-1]))
+        return pa.array(np.concatenate(sums))
+
     normaliser = float(np.log10(tokens + SMOOTHING * (distinct + 1)))
-    return local.join(sums, "key", "left").select(
+    return texts.select(
         "doc_id",
-        F.col("own.tokens").alias("n_tokens"),
-        (known_frequent + F.round(F.coalesce(F.col("known") * part, F.lit(0.0)))).cast("long").alias("n_known"),
+        F.col("tokens").alias("n_tokens"),
+        F.col("known").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("own.frequent_logs") + logs - F.col("own.tokens") * normaliser).alias("base_score"),
-        (F.col("own.moves") + logs).alias("score"),
+        (F.col("logs") - F.col("tokens") * normaliser).alias("base_score"),
+        (F.col("logs") + along("classes")).alias("score"),
     )
 
 

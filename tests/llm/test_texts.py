@@ -154,6 +154,36 @@ def test_class_scores_match_plain_counts(spark, docs):
     assert sorted((r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in found) == expected
 
 
+def test_rare_words_get_the_class_of_their_neighbours(spark, monkeypatch):
+    """Also words that are clustered by no one but their neighbours; scores equal plain counts."""
+    monkeypatch.setattr(class_lm, "FREQUENT", 22)
+    rng = np.random.default_rng(1)
+    names = ["".join(rng.choice(list("abcdefghij"), 6)) for _ in range(400)]  # made up for the test
+    things, deeds = names[:200], names[200:]
+    pick = np.where(rng.random((3, 1000)) < 0.5, rng.integers(0, 10, (3, 1000)), rng.integers(10, 200, (3, 1000)))
+    lines = [f"the {things[a]} will {deeds[b]} the {things[c]}" for a, b, c in pick.T]
+    docs = spark.createDataFrame([(str(i), t, i % 10 > 0) for i, t in enumerate(lines)], "doc_id string, text string, learn boolean")
+    frequent = class_lm.frequent_words(docs.where("learn").select("text"))
+    pairs = class_lm.bigram_counts(docs.where("learn").select("text"), frequent)
+    rows = class_lm.classed_texts(docs, frequent, pairs, class_lm.exchange_clusters(pairs, 8), 8, 3).where("types is null").collect()
+    of = {w: c for r in rows for w, c in zip(lines[int(r.doc_id)].split(), r.classes)}
+    train = [[None] + lines[i].split() + [None] for i in range(1000) if i % 10]
+    count = Counter(w for t in train for w in t[1:])
+    assert len(rows) == 1000 and len(count) > 350
+    assert not {of[w] for w in things if count[w]} & {of[w] for w in deeds if count[w]}
+    of[None] = 0
+    moves = Counter((of[a], of[b]) for t in train for a, b in zip(t, t[1:]))
+    size, types = Counter(of[w] for w in count.elements()), Counter(of[w] for w in count)
+    total = sum(size.values())
+    for r in class_lm.score(docs, "learn", 8, 700).collect():
+        words, expected = [None] + lines[int(r.doc_id)].split() + [None], 0
+        for a, b in zip(words, words[1:]):
+            a, c = of[a], of[b]
+            back = (size[c] + 1) / (total + 8)
+            expected += math.log10((moves[a, c] + 8 * back) / (size[a] + 8) * (count[b] + 0.1) / (size[c] + 0.1 * (types[c] + (c > 0))))
+        assert r.score == pytest.approx(expected)
+
+
 def test_exchange_never_lowers_the_likelihood():
     rng = np.random.default_rng(0)
     pairs = rng.poisson(0.3, (class_lm.UNITS, class_lm.UNITS)).astype(float)
