@@ -213,3 +213,22 @@ def test_payment_runout_carries_each_month_forward(spark):
     )
     found = sorted((str(r[0]), *r[1:3], r[3] and int(r[3])) for r in payment_runout(versions).collect())
     assert found == [("2023-01-01", 0, 2, 5), ("2023-01-01", 1, 2, 5), ("2023-01-01", 2, 2, 8), ("2023-01-01", 3, 2, 8), ("2023-04-01", 0, 1, None)]
+
+
+def test_repeated_values_are_merged_before_any_sort(spark):
+    """The pick keeps its rows where values repeat, and no sort sees the repeats."""
+    rows = [("a", "x", "f1", 9), ("a", "y", "f1", 3), ("a", "y", "f1", 5), ("a", "x", "f0", 7), ("b", None, "f2", 2), (None, "z", "f2", 1), ("c", "p", "f1", None), ("c", "q", "f1", 0)]
+    df = spark.createDataFrame(rows * 3, "k string, v string, source_file string, file_line long")
+    order = ["source_file", "file_line"]
+    for pick, expected in ((first_per_key, {"a": "x", "b": None, None: "z", "c": "p"}), (latest_per_key, {"a": "x", "b": None, None: "z", "c": "q"})):
+        assert {r.k: r.v for r in pick(df, ["k"], order, repeats=True).collect()} == expected
+        assert {r.k: r.v for r in pick(df, ["k"], order).collect()} == expected
+
+
+def test_provider_lines_are_picked_without_sorting_all_lines(spark, sf0001):
+    from claimlens.plans import ingest
+
+    for table in (ingest.all_raw_providers, ingest.all_raw_procedures):
+        plan = table(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+        steps = [line for line in plan.splitlines() if "Aggregate(" in line]
+        assert "HashAggregate(" in steps[-1]
