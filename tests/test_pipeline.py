@@ -96,3 +96,13 @@ def test_date_dimension_follows_the_fact_years(spark):
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.count() == 365 + 365 + 365
     assert dim_date_for_years(spark.createDataFrame([(None,)], "data_year int")).count() == 0
+
+
+def test_star_table_is_written_when_asked_for(spark, sf0001, scratch):
+    from claimlens.plans.models import build_marts
+    from claimlens.plans.published import write_marts
+
+    marts = write_marts(spark, build_marts(spark, sf0001), scratch)
+    assert os.path.exists(f"{scratch}/fct_claims/_SUCCESS") and not os.path.exists(f"{scratch}/claims_star")
+    assert marts.star().count() == marts.fct_claims.count() > 0
+    assert os.path.exists(f"{scratch}/claims_star/_SUCCESS") and marts.star() is marts.star()
