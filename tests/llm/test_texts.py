@@ -184,6 +184,14 @@ def test_rare_words_get_the_class_of_their_neighbours(spark, monkeypatch):
         assert r.score == pytest.approx(expected)
 
 
+def test_class_scores_without_training_texts(spark):
+    rows = spark.createDataFrame([(1, "a b", False), (2, None, False)], "doc_id long, text string, learn boolean")
+    found = {r.doc_id: r for r in class_lm.score(rows, "learn").collect()}
+    assert [(found[i].n_tokens, found[i].n_known, found[i].train_tokens) for i in (1, 2)] == [(3, 0, 0), (1, 0, 0)]
+    assert all(math.isfinite(r.score) for r in found.values())
+    assert class_lm.score(rows.where("false"), "learn").count() == 0
+
+
 def test_exchange_never_lowers_the_likelihood():
     rng = np.random.default_rng(0)
     pairs = rng.poisson(0.3, (class_lm.UNITS, class_lm.UNITS)).astype(float)

@@ -105,4 +105,4 @@ def test_star_table_is_written_when_asked_for(spark, sf0001, scratch):
     marts = write_marts(spark, build_marts(spark, sf0001), scratch)
     assert os.path.exists(f"{scratch}/fct_claims/_SUCCESS") and not os.path.exists(f"{scratch}/claims_star")
     assert marts.star().count() == marts.fct_claims.count() > 0
-    assert os.path.exists(f"{scratch}/claims_star/_SUCCESS") and marts.star() is marts.star()
+    assert os.path.exists(f"{scratch}/claims_star/data_year=2023/_SUCCESS") and marts.star() is marts.star()
