@@ -232,3 +232,14 @@ def test_provider_lines_are_picked_without_sorting_all_lines(spark, sf0001):
         plan = table(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
         steps = [line for line in plan.splitlines() if "Aggregate(" in line]
         assert "HashAggregate(" in steps[-1]
+
+
+def test_large_tables_are_dealt_to_tasks_that_follow_their_rows(spark):
+    from claimlens.operators.dealing import dealt
+
+    df = spark.range(5000).select((F.col("id") % 1000).alias("k"))
+    out = dealt(df, "k", rows_a_task=100).withColumn("task", F.spark_partition_id())
+    tasks = out.groupBy("task").agg(F.count("*").alias("n"), F.collect_set("k").alias("keys")).collect()
+    assert len(tasks) > 40 and max(t.n for t in tasks) < 500
+    assert sum(len(t.keys) for t in tasks) == 1000 and sum(t.n for t in tasks) == 5000
+    assert dealt(df.where("k = 1"), "k", rows_a_task=100).count() == 5
