@@ -106,3 +106,15 @@ def test_star_table_is_written_when_asked_for(spark, sf0001, scratch):
     assert os.path.exists(f"{scratch}/fct_claims/_SUCCESS") and not os.path.exists(f"{scratch}/claims_star")
     assert marts.star().count() == marts.fct_claims.count() > 0
     assert os.path.exists(f"{scratch}/claims_star/data_year=2023/_SUCCESS") and marts.star() is marts.star()
+
+
+def test_release_in_parquet_is_not_kept_in_memory(spark, scratch, monkeypatch):
+    from claimlens.plans.ingest import load_release
+
+    path = os.path.join(scratch, "lines.parquet")
+    _lines(spark, 40).write.parquet(path)
+    lines = spark.read.parquet(path)
+    monkeypatch.setattr(type(lines), "persist", lambda *_: (_ for _ in ()).throw(AssertionError("kept")))
+    audits = load_release(lines, RawStore(spark, os.path.join(scratch, "raw")), 2023)
+    assert {a.table_name: a.rows_inbound for a in audits} == {"claims": 40, "providers": 7, "procedures": 5}
+    assert all(a.count_ok for a in audits)
