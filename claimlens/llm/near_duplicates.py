@@ -27,6 +27,9 @@ RUN = 5
 SKETCHES = 10
 # A run in more texts than this tells too little about a text to compare it with all others that have it.
 CROWDED = 50
+# Bytes of text, and words, that a task looks at together; their runs take up to a hundred times that memory.
+SLICE = 1 << 20
+MOST_WORDS = 1 << 18
 # A text with more runs to look for doesn't list those before each; its pairs may be found repeatedly.
 MOST_BEFORE = 64
 _ODD = mix(np.arange(1, 2 * SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -83,7 +86,7 @@ def _picks(runs: np.ndarray, at: np.ndarray) -> np.ndarray:
 def _sketch(column: pa.Array) -> pa.Array:
     """Number of runs, picks and two-byte word hashes of each text; no picks for one without words."""
     n, picks, short = [], [], []
-    for _, _, data, offsets in chunks(column):
+    for _, _, data, offsets in chunks(column, SLICE):
         words = find_words(data, offsets, ALPHANUMERIC)
         hashes = hash_words(words)
         runs, at = _runs(hashes, words.first)
@@ -137,12 +140,16 @@ def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
 def _runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row (id, place, run) for each run of the texts (id, words)."""
     for batch in batches:
-        words = [np.frombuffer(x, np.uint16) for x in batch.column(1).to_pylist()]
-        first = np.concatenate([[0], np.cumsum([len(x) for x in words])]).astype(np.int64)
-        runs, at = _runs(np.concatenate([*words, np.zeros(0, np.uint16)]).astype(np.uint64), first)
-        ids = np.repeat(batch.column(0).to_numpy(), np.diff(at))
-        place = np.arange(len(runs)) - np.repeat(at[:-1], np.diff(at))
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(place.astype(np.int32)), pa.array(runs.view(np.int64))], ["id", "place", "run"])
+        ids, texts = batch.column(0).to_numpy(), [np.frombuffer(x, np.uint16) for x in batch.column(1).to_pylist()]
+        ends = np.cumsum([0, *map(len, texts)])
+        row = 0
+        while row < len(texts):
+            to = max(row + 1, int(np.searchsorted(ends, ends[row] + MOST_WORDS, "right")) - 1)
+            runs, at = _runs(np.concatenate(texts[row:to]).astype(np.uint64), ends[row : to + 1] - ends[row])
+            place = np.arange(len(runs)) - np.repeat(at[:-1], np.diff(at))
+            columns = [np.repeat(ids[row:to], np.diff(at)), place.astype(np.int32), runs.view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "place", "run"])
+            row = to
 
 
 def _one_by_one(texts: DataFrame, runs: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,6 +186,13 @@ def test_pipeline_stages(spark, docs, tmp_path):
     assert sizes[:3] == [17, 13, 12] and sizes[3] >= 12 and sizes[4] == sizes[3]
 
 
+def test_runs_are_sent_on_in_small_batches():
+    words = np.arange(50_000, dtype=np.uint16)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(20)), pa.array([words.tobytes()] * 19 + [b""])], ["id", "words"])
+    sent = list(near_duplicates._runs_of([batch]))
+    assert sum(b.num_rows for b in sent) == 19 * 49_996 and max(b.num_rows for b in sent) <= near_duplicates.MOST_WORDS
+
+
 def test_near_duplicates_match_all_pairs(spark):
     # Made-up texts that share passages of all lengths, so that many are just above or below the limit.
     rng = random.Random(8)
