@@ -4,8 +4,8 @@ A text is the sequence of its runs of five words; a run that repeats is labelled
 occurrence. Each of several hash functions picks the two runs with the smallest values and keeps
 them in text order, so that two texts agree on a pick if they share runs in the same order.
 Texts that agree on one are compared by aligning their runs within a band. Where many texts agree
-on a pick, each is first compared with one of them; texts still apart are then searched for
-every similar pair by their rarest runs.
+on a pick, each is first compared with one of them; those still apart, with a text that consists
+most of what they share. What is left is searched for every similar pair by the rarest runs.
 """
 
 from __future__ import annotations
@@ -174,10 +174,22 @@ def _sharing(keys: DataFrame, similarity: float) -> DataFrame:
     return outside.join(keys, "run").where((F.col("part") != F.col("o_part")) & near).select(F.least("id", "o_id").alias("i"), F.greatest("id", "o_id").alias("j")).distinct()
 
 
-def _apart(grouped: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
-    """Candidates for similar texts that agree on a pick but are in different components.
+def _beside_core(alike: DataFrame) -> DataFrame:
+    """Pairs (i, j) of a text and the one that consists most of crowded runs, for each crowded run.
 
-    Returns (a, b, a_words, b_words), ``a`` and ``b`` being the components. Similar texts share
+    Copies of one text that were changed in different places differ more from each other than from
+    what they have in common. The text nearest to that links most of them with one comparison each.
+    """
+    runs = alike.select("id", "part", (F.col("runs") - F.col("crowded")).alias("own"), F.explode("common").alias("run"))
+    core = runs.groupBy("run").agg(F.min(F.struct("own", "id", "part")).alias("core"))
+    return runs.join(core, "run").where(F.col("part") != F.col("core.part")).select(F.col("id").alias("i"), F.col("core.id").alias("j")).distinct()
+
+
+def _late_links(grouped: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between components with similar texts that agree on a pick.
+
+    Texts are first compared with the core of what they share, which leaves few components apart.
+    Between these every similar pair is looked for. Similar texts share
     one of their rarest runs, of which each needs only as many as it may have unmatched, and one
     more. Texts that share a run of few texts are paired. If all they share is crowded, they must
     have enough crowded runs for their lengths. Those that share only crowded runs are
@@ -204,6 +216,14 @@ def _apart(grouped: DataFrame, sketched: DataFrame, similarity: float) -> DataFr
         F.xxhash64(in_order["run"]).alias("kind"), F.size(in_order).alias("crowded"), F.size("shared").alias("shared"),
     )
     rarest = written(rarest, "rarest-runs")
+
+    side = lambda i, s: texts.select(F.col("id").alias(i), F.col("component").alias(s), F.col("words").alias(f"{s}_words"))
+    similar = lambda pairs: _similar(pairs.join(side("i", "a"), "i").join(side("j", "b"), "j"), similarity)
+    links = written(similar(_beside_core(rarest.where("size(common) > 0"))), "core-links")
+    if not links.isEmpty():
+        moved = components(links).select(F.xxhash64("node").alias("part"), F.xxhash64("component").alias("joined"))
+        rarest = rarest.join(moved, "part", "left").withColumn("part", F.coalesce("joined", "part")).drop("joined")
+        rarest = written(rarest, "rarest-runs")
     pairs = _sharing(_one_by_one(rarest, "rare").select("run", "before", "id", "part", F.col("runs").alias("least"), F.col("runs").alias("most"), F.col("shared").alias("common")), similarity)
 
     alike = rarest.where("size(common) > 0")
@@ -217,9 +237,7 @@ def _apart(grouped: DataFrame, sketched: DataFrame, similarity: float) -> DataFr
     near = near.join(kinds.select(F.col("kind").alias("other"), "shortest"), "other")
     fits = F.least("runs", "shortest.runs") >= similarity * F.greatest("runs", "shortest.runs")
     pairs = pairs.union(alike.join(near, "kind").where((F.col("part") != F.col("shortest.part")) & fits).select("id", "shortest.id"))
-    pairs = written(pairs.distinct(), "pairs-apart")
-    side = lambda i, s: texts.select(F.col("id").alias(i), F.col("component").alias(s), F.col("words").alias(f"{s}_words"))
-    return pairs.join(side("i", "a"), "i").join(side("j", "b"), "j")
+    return links.union(similar(written(pairs.toDF("i", "j").distinct(), "pairs-apart")))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -233,7 +251,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Copies take part once. Of the texts that agree on a pick, each is compared with one of them,
     a different one for every pick and for every two neighbouring picks. That links most texts
     with few comparisons, but not those whose common picks lie in a passage that unlike texts
-    share too; ``_apart`` finds these. Similar texts miss each other in all picks about once in
+    share too; ``_late_links`` finds these. Similar texts miss each other in all picks about once in
     ten thousand times.
     """
     text = F.col("text").cast("string")
@@ -271,7 +289,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     found = components(_similar(both, similarity)).withColumnsRenamed({"node": "text_key"})
     grouped = texts.join(found, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
     grouped = written(grouped, "grouped-texts")
-    more = written(_similar(_apart(grouped, sketched, similarity), similarity), "late-links")
+    more = written(_late_links(grouped, sketched, similarity), "late-links")
     if not more.isEmpty():
         joined = components(more).select(F.col("node").alias("component"), F.col("component").alias("joined"))
         grouped = grouped.join(joined, "component", "left").withColumn("component", F.coalesce("joined", "component"))

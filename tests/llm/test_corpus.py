@@ -186,6 +186,27 @@ def test_pipeline_stages(spark, docs, tmp_path):
     assert sizes[:3] == [17, 13, 12] and sizes[3] >= 12 and sizes[4] == sizes[3]
 
 
+def test_changed_copies_are_compared_with_their_core_first(spark, monkeypatch):
+    # Made-up copies of one text, each changed in other places: like the text, but unlike each other.
+    rng, text, sizes = random.Random(4), _text(600, 200).split(), {}
+    rows = [(0, " ".join(text))]
+    for i in range(1, 250):
+        words = list(text)
+        for at in rng.sample(range(10, 190, 6), 3):
+            words[at] = f"e{i}"
+        rows.append((i, " ".join(words)))
+    write = near_duplicates.written
+
+    def counted(df, name):
+        table = write(df, name)
+        sizes[name] = table.count()
+        return table
+
+    monkeypatch.setattr(near_duplicates, "written", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0} and sizes["pairs-apart"] < len(rows)
+
+
 def test_runs_are_sent_on_in_small_batches():
     words = np.arange(50_000, dtype=np.uint16)
     batch = pa.RecordBatch.from_arrays([pa.array(range(20)), pa.array([words.tobytes()] * 19 + [b""])], ["id", "words"])
