@@ -45,6 +45,19 @@ def test_every_prefix_matches_the_library(path, tokens):
         assert counts(text)[-1] == tokens(text), text
 
 
+def test_new_words_of_many_texts_are_counted_together(path, tokens, monkeypatch):
+    # Made-up words, letters at random.
+    rng, passes = random.Random(5), []
+    texts = [" ".join("".join(rng.choice("aeinrstlé'") for _ in range(rng.randrange(1, 12))) for _ in range(20)) for _ in range(150)]
+    with open(path, encoding="utf-8") as file:
+        counter = PrefixCounter(file.read())
+    count = counter._word_counts
+    monkeypatch.setattr(counter, "_word_counts", lambda *words: passes.append(1) or count(*words))
+    changes = counter.all_changes([*texts, *TEXTS])
+    assert [np.frombuffer(c, "<i2").sum() for c in changes] == [tokens(t) for t in [*texts, *TEXTS]]
+    assert len(passes) <= 3
+
+
 def test_budget_is_answered_from_the_index(spark, path, tokens):
     rows = [(i, t, "x") for i, t in enumerate([*TEXTS, None, "long words " * 50_000, TEXTS[0]])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string")
